@@ -25,13 +25,14 @@ from riskloom.operators.growth import ring_size_at, ring_thresholds
 from riskloom.operators.links import attribute_uses, star_edges
 
 
-def arrival_events(transactions: DataFrame, tie: int | Column = 0, scored: bool | Column = True) -> DataFrame:
-    """Ledger rows in the shape the feature engine reads."""
+def arrival_events(transactions: DataFrame, tie: int | Column = 0, scored: bool | Column = True,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
+    """Ledger rows in the shape the feature engine reads; ``carry`` names extra columns to keep."""
     t = tie if isinstance(tie, Column) else F.lit(tie)
     s = scored if isinstance(scored, Column) else F.lit(scored)
     return transactions.select(
         "id", "user_id", "created_at", F.unix_micros("created_at").alias("us"), "seq",
-        t.cast("int").alias("tie"), "amount", "country", "merchant_category", s.alias("scored"))
+        t.cast("int").alias("tie"), "amount", "country", "merchant_category", s.alias("scored"), *carry)
 
 
 def growth_thresholds(transactions: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -46,13 +47,17 @@ def homes(users: DataFrame) -> DataFrame:
 
 
 def scored_features(transactions: DataFrame, users: DataFrame | None,
-                    cfg: ScoringConfig = DEFAULT_CONFIG, with_ring: bool = True) -> DataFrame:
-    """All per-row inputs of the scores, and the scores themselves, one row per distinct payment."""
+                    cfg: ScoringConfig = DEFAULT_CONFIG, with_ring: bool = True,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
+    """All per-row inputs of the scores, and the scores themselves, one row per distinct payment.
+
+    ``carry`` names ledger columns (such as ``merchant``) to keep on each row.
+    """
     user_level = homes(users) if users is not None else None
     if with_ring:
         thresholds = growth_thresholds(transactions, cfg)
         user_level = thresholds if user_level is None else user_level.join(thresholds, "user_id", "full")
-    f = arrival_features(arrival_events(transactions), cfg, user_level)
+    f = arrival_features(arrival_events(transactions, carry=carry), cfg, user_level)
     return add_scores(f, cfg, with_ring=with_ring, with_home=users is not None)
 
 

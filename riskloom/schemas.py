@@ -50,6 +50,9 @@ TRANSACTIONS = T.StructType([
     T.StructField("seq", T.LongType()),
 ])
 
+# The stored ledger: transactions plus the month partition value.
+LEDGER = T.StructType(TRANSACTIONS.fields + [T.StructField("tx_month", T.StringType())])
+
 PAYMENT_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("received_at", T.TimestampType()),
