@@ -17,9 +17,11 @@ from riskloom.operators import dimensions as D
 from riskloom.operators import ledger as LG
 from riskloom.operators import links as LK
 from riskloom.operators import quality as Q
+from riskloom.plans import backfill as BF
 from riskloom.plans import reports as R
 from riskloom.plans import rings as RG
 from riskloom.plans import scoring as SC
+from riskloom.plans import sql as SQ
 from riskloom.session import new_run_dir
 from riskloom.sources import sinks
 from riskloom.sources.tables import load, month_of, read_table, table_location
@@ -317,3 +319,64 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         out[name].write.parquet(f"{run}/{name}")
     return out["summary"]
 
+
+
+# Whole-ledger jobs
+
+def ingest_payment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the raw payment requests into a new monthly ledger; returns per-request outcomes."""
+    run = new_run_dir(spark, "ingest")
+    return BF.ingest_payment_requests(load(spark, data_dir, "payment_requests"), _users(spark, data_dir),
+                                      load(spark, data_dir, "cards"), load(spark, data_dir, "devices"), run)
+
+
+def backfill_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild ledger, scores and rollup from the ledger export; returns the stored scores."""
+    run = new_run_dir(spark, "backfill")
+    return BF.backfill_ledger(_tx(spark, data_dir), _users(spark, data_dir), load(spark, data_dir, "cards"),
+                              load(spark, data_dir, "devices"), run)
+
+
+def default_cut(transactions: DataFrame, share: float = 0.9) -> int:
+    """A seq value leaving about ``share`` of the ledger as history."""
+    return int(transactions.agg(F.percentile_approx("seq", share).alias("cut")).first()["cut"])
+
+
+def score_increment(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:
+    """Store scores of the history (seq <= cut), then append scores of the newer payments only.
+
+    Returns the appended score rows of the new payments.
+    """
+    tx, users = _tx(spark, data_dir), _users(spark, data_dir)
+    cut = default_cut(tx) if cut is None else cut
+    location = new_run_dir(spark, "increment") + "/fraud_scores"
+    history = tx.where(F.col("seq") <= cut)
+    sinks.write_scores(R.stored_scores(SC.scored_features(history, users)), location)
+    new_scores = SC.score_increment(tx, users, cut)
+    stamped = new_scores.where(F.col("composite_score").isNotNull()).select(
+        "transaction_id", *SC.SCORE_COLUMNS, F.current_timestamp().alias("computed_at"))
+    sinks.write_scores(stamped, location)
+    return new_scores
+
+
+def rescore_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SC.rescore_snapshot(_tx(spark, data_dir), _users(spark, data_dir))
+
+
+def register_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register scores, rings, the rollup and the scoring functions in the session, and query them."""
+    tx, users = _tx(spark, data_dir), _users(spark, data_dir)
+    scored = SC.scored_features(tx, users)
+    scores = R.stored_scores(scored)
+    SQ.register_sql(spark, {
+        "transactions": tx, "users": users, "fraud_scores": scores,
+        "fraud_rings": RG.ring_members(tx), "live_risk_dashboard": R.risk_dashboard(scored),
+    })
+    return spark.sql("""
+        SELECT s.transaction_id, s.composite_score,
+               composite_of(s.velocity_score, s.deviation_score, s.ring_score) AS recomputed_composite,
+               is_flagged(s.composite_score) AS flagged, risk_band_of(s.composite_score) AS band,
+               r.ring_id, r.ring_size, ring_score_of(r.ring_size) AS ring_score_now
+        FROM fraud_scores s
+        JOIN transactions t ON t.id = s.transaction_id
+        LEFT JOIN fraud_rings r ON r.user_id = t.user_id""")

@@ -201,3 +201,65 @@ def sample_stddev(n: Column, s: Column, q: Column) -> Column:
     numer = F.coalesce(exact.cast("double"), approx)
     var = F.greatest(F.lit(0.0), numer / (nd * (nd - F.lit(1.0))))
     return F.when(n >= 2, F.sqrt(var))
+
+
+def sole_use_positions(rows: DataFrame, value: str) -> DataFrame:
+    """Per (user, bucket): positions of rows whose ``value`` the user used in no other row."""
+    own = rows.where(~F.col("is_ctx"))
+    counts = own.groupBy("user_id", value).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("pbucket", "us", "seq")).alias("p"))
+    sole = counts.where(F.col("n") == 1).select("user_id", F.col("p.pbucket").alias("pbucket"),
+                                                F.struct(F.col("p.us").alias("us"), F.col("p.seq").alias("seq"))
+                                                .alias("p"))
+    return sole.groupBy(*PART).agg(F.collect_list("p").alias(f"sole_{value}_pos"))
+
+
+def snapshot_features(events: DataFrame, cfg: ScoringConfig, user_level: DataFrame | None = None) -> DataFrame:
+    """Features of every row against the user's whole history, past and future rows alike.
+
+    Trailing windows take every row of the user in ``[t - w, t]``, including
+    equal-time rows in any order; the baseline is every other row of the
+    user; a country or category is new when no other row of the user has it.
+    """
+    rows = bucketed_rows(events, cfg)
+    by_time = Window.partitionBy(*PART).orderBy("us")
+    cols = {}
+    for name, width in cfg.window_widths.items():
+        frame = by_time.rangeBetween(-width, 0)
+        cols[f"cnt_{name}"] = F.count(F.lit(1)).over(frame)
+        cols[f"sum_{name}"] = F.coalesce(F.sum("amount").over(frame), F.lit(0)).cast("decimal(22,2)")
+    activity = rows.withColumns(cols).where(~F.col("is_ctx"))
+    own = rows.where(~F.col("is_ctx"))
+    per_user = own.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("a_n"), F.sum("amount").alias("a_sum"),
+        F.sum(F.col("amount") * F.col("amount")).alias("a_sumsq"), F.min("us").alias("first_us"))
+    buckets = own.select(*PART).distinct()
+    ctx = (buckets.join(per_user, "user_id")
+           .join(sole_use_positions(rows, "country"), PART, "left")
+           .join(sole_use_positions(rows, "merchant_category"), PART, "left"))
+    user_cols: list[str] = []
+    if user_level is not None:
+        user_cols = [c for c in user_level.columns if c != "user_id"]
+        ctx = ctx.join(user_level, "user_id", "left")
+    out = activity.join(ctx, PART, "left")
+    a = F.col("amount")
+    n = F.col("a_n") - 1
+    s = (F.col("a_sum") - a).cast("decimal(38,2)")
+    q = (F.col("a_sumsq") - a * a).cast("decimal(38,4)")
+    here = position("us", "seq")
+    out = out.withColumns({
+        "prior_count": n.cast("long"),
+        "prior_sum": s,
+        "prior_sumsq": q,
+        "count_h": F.col("a_n").cast("long"),
+        "first_country": F.coalesce(F.array_contains(F.col("sole_country_pos"), here), F.lit(False)),
+        "first_category": F.coalesce(F.array_contains(F.col("sole_merchant_category_pos"), here), F.lit(False)),
+    })
+    out = out.withColumns({
+        "prior_mean": F.when(F.col("prior_count") > 0, F.col("prior_sum").cast("double") / F.col("prior_count")),
+        "prior_stddev": sample_stddev(F.col("prior_count"), F.col("prior_sum"), F.col("prior_sumsq")),
+    })
+    keep = list(events.columns) + [f"cnt_{w}" for w in cfg.window_widths] + [f"sum_{w}" for w in cfg.window_widths]
+    keep += ["prior_count", "prior_sum", "prior_sumsq", "prior_mean", "prior_stddev", "count_h", "first_us",
+             "first_country", "first_category"] + user_cols
+    return out.select(*keep)

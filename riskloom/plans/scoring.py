@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_CONFIG, ScoringConfig
 from riskloom.functions import scoring as S
-from riskloom.operators.features import arrival_features, bucketed_rows, position, trailing_activity
+from riskloom.operators.features import (arrival_features, bucketed_rows, position, snapshot_features,
+                                         trailing_activity)
+from riskloom.sources.tables import ledger
 from riskloom.operators.growth import ring_size_at, ring_thresholds
 from riskloom.operators.links import attribute_uses, star_edges
 
@@ -35,10 +37,16 @@ def arrival_events(transactions: DataFrame, tie: int | Column = 0, scored: bool
         t.cast("int").alias("tie"), "amount", "country", "merchant_category", s.alias("scored"), *carry)
 
 
-def growth_thresholds(transactions: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per linked user, positions ``struct(us, seq)`` at which the ring reached 2..cap members."""
-    rows = transactions.withColumn("us", F.unix_micros("created_at"))
-    uses = attribute_uses(rows, pos=position("us", "seq"))
+def growth_thresholds(transactions: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG,
+                      pos_cols: tuple[str, ...] = ("us", "seq")) -> DataFrame:
+    """Per linked user, arrival positions at which the ring reached 2..cap members.
+
+    A position is ``struct(*pos_cols)``; by default ``(us, seq)``, the
+    arrival order of a batch ledger.
+    """
+    rows = transactions if "us" in transactions.columns else transactions.withColumn(
+        "us", F.unix_micros("created_at"))
+    uses = attribute_uses(rows, pos=position(*pos_cols))
     return ring_thresholds(star_edges(uses, cfg.salt_buckets), cfg.ring_size_cap, cfg.salt_buckets)
 
 
@@ -61,7 +69,8 @@ def scored_features(transactions: DataFrame, users: DataFrame | None,
     return add_scores(f, cfg, with_ring=with_ring, with_home=users is not None)
 
 
-def add_scores(f: DataFrame, cfg: ScoringConfig, with_ring: bool = True, with_home: bool = True) -> DataFrame:
+def add_scores(f: DataFrame, cfg: ScoringConfig, with_ring: bool = True, with_home: bool = True,
+               pos_cols: tuple[str, ...] = ("us", "seq")) -> DataFrame:
     """Score columns from the feature columns of :func:`arrival_features`."""
     home = F.col("home_country") if with_home else F.lit(None).cast("string")
     cols = {
@@ -72,7 +81,7 @@ def add_scores(f: DataFrame, cfg: ScoringConfig, with_ring: bool = True, with_ho
                                          F.col("prior_stddev")),
     }
     if with_ring:
-        cols["ring_size"] = ring_size_at(F.col("thresholds"), position("us", "seq"), cfg.ring_size_cap)
+        cols["ring_size"] = ring_size_at(F.col("thresholds"), position(*pos_cols), cfg.ring_size_cap)
     f = f.withColumns(cols)
     cols = {
         "velocity_score": S.velocity_score(
@@ -197,3 +206,37 @@ def risk_band(scores: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFra
     """Label scored payments safe, suspect or fraud from their composite score."""
     return scores.select("transaction_id", "created_at", "composite_score",
                          S.risk_band(F.col("composite_score"), cfg).alias("band"))
+
+
+def score_increment(transactions: DataFrame, users: DataFrame, cut: int,
+                    cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Score only the payments with ``seq > cut`` against all stored history (``seq <= cut``).
+
+    History comes first in arrival order, then the new rows by
+    ``(created_at, seq)``: baselines, novelty and links of a new row see all
+    history, even history dated after it, while its trailing windows still end
+    at its own time.  History rows are not returned.
+    """
+    is_new = F.col("seq") > F.lit(cut)
+    rows = transactions.withColumn("tie", is_new.cast("int"))
+    history = ledger(transactions.where(~is_new))
+    totals = history.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("h_n"), F.sum("amount").alias("h_sum"),
+        F.sum(F.col("amount") * F.col("amount")).alias("h_sumsq"),
+        F.min(F.unix_micros("created_at")).alias("h_first_us"))
+    seen_countries = history.select("user_id", "country").distinct()
+    seen_categories = history.select("user_id", "merchant_category").distinct()
+    pos_cols = ("tie", "us", "seq")
+    thresholds = growth_thresholds(rows.withColumn("us", F.unix_micros("created_at")), cfg, pos_cols)
+    user_level = homes(users).join(thresholds, "user_id", "full")
+    events = arrival_events(rows, tie=F.col("tie"), scored=is_new)
+    f = arrival_features(events, cfg, user_level, totals, seen_countries, seen_categories)
+    f = add_scores(f, cfg, pos_cols=pos_cols)
+    return f.select(F.col("id").alias("transaction_id"), "created_at", "user_id", *SCORE_COLUMNS)
+
+
+def rescore_snapshot(transactions: DataFrame, users: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Velocity and deviation as a later re-run computes them: every other row of the user counts."""
+    f = snapshot_features(arrival_events(transactions), cfg, homes(users))
+    f = add_scores(f, cfg, with_ring=False)
+    return f.select(F.col("id").alias("transaction_id"), "created_at", "velocity_score", "deviation_score")
