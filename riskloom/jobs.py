@@ -22,7 +22,11 @@ from riskloom.plans import reports as R
 from riskloom.plans import rings as RG
 from riskloom.plans import scoring as SC
 from riskloom.plans import sql as SQ
+from riskloom import schemas
 from riskloom.session import new_run_dir
+from riskloom.streaming import ingest as SI
+from riskloom.streaming import rings as SR
+from riskloom.streaming import scoring as ST
 from riskloom.sources import sinks
 from riskloom.sources.tables import load, month_of, read_table, table_location
 
@@ -380,3 +384,58 @@ def register_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM fraud_scores s
         JOIN transactions t ON t.id = s.transaction_id
         LEFT JOIN fraud_rings r ON r.user_id = t.user_id""")
+
+
+# Streams: each job drains the table as a stream (available-now trigger) and returns what it published
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table read as a stream; a single-file table is named by a glob, as stream sources list folders."""
+    location = table_location(data_dir, name)
+    if location.endswith(".parquet"):
+        head, _, tail = location.rpartition("/")
+        location = f"{head}/{{{tail}}}"
+    return spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", 1).parquet(location)
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _scored_stream(spark: SparkSession, data_dir: str) -> str:
+    state = new_run_dir(spark, "stream_scores")
+    _drain(ST.start(_stream(spark, data_dir, "transactions"), _users(spark, data_dir), state,
+                    state + "/_checkpoint", {"availableNow": True}))
+    return state
+
+
+def stream_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = ST.read_output(spark, _scored_stream(spark, data_dir), "scores")
+    return out.select("transaction_id", "created_at", "user_id", *SC.SCORE_COLUMNS)
+
+
+def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.read_output(spark, _scored_stream(spark, data_dir), "feed")
+
+
+def stream_flagged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.read_output(spark, _scored_stream(spark, data_dir), "alerts")
+
+
+def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.current_rollup(spark, _scored_stream(spark, data_dir))
+
+
+def stream_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = new_run_dir(spark, "stream_rings")
+    _drain(SR.start(_stream(spark, data_dir, "transactions"), state, state + "/_checkpoint", {"availableNow": True}))
+    return SR.current_rings(spark, state)
+
+
+def stream_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = new_run_dir(spark, "stream_ingest")
+    _drain(SI.start(_stream(spark, data_dir, "payment_requests"), _users(spark, data_dir),
+                    load(spark, data_dir, "cards"), load(spark, data_dir, "devices"), state,
+                    state + "/_checkpoint", {"availableNow": True}))
+    return SI.results(spark, state).select("request_id", "accepted", "user_id", "amount", "country", "created_at")

@@ -41,6 +41,7 @@ def model_rows(df):
 
 
 def _us(ts: datetime) -> int:
+    """Microseconds since the epoch of a collected timestamp."""
     if ts.tzinfo is None:
         ts = ts.replace(tzinfo=timezone.utc)
     delta = ts - datetime(1970, 1, 1, tzinfo=timezone.utc)
