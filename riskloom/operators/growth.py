@@ -60,8 +60,9 @@ def ring_thresholds(edges: DataFrame, cap: int, salts: int = 16, checkpoint: boo
                             ["via"], salts=salts, salt_cols=["user"])
         reach = reach.where(F.col("member") != F.col("user")).select(
             "user", "member", F.greatest("te", "tv").alias("t"))
-        direct = adj.select("user", F.col("via").alias("member"), F.col("te").alias("t"))
-        merged = reach.unionByName(direct).unionByName(entries)
+        # Direct neighbours entered in the first round; an entry only ever improves, so a
+        # neighbour dropped then stays behind k earlier members.
+        merged = reach.unionByName(entries)
         merged = merged.groupBy("user", "member").agg(F.min("t").alias("t"))
         entries = _top_k(merged, k, salts)
     return entries.groupBy(F.col("user").alias("user_id")).agg(
