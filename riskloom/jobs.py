@@ -232,7 +232,7 @@ def read_ledger_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LG.dedup_ledger(_tx(spark, data_dir))
+    return LG.dedup_ledger(_tx(spark, data_dir).drop("tx_month"))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +241,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_range(spark: SparkSession, data_dir: str, start: str = "2026-06-01 00:00:00",
                end: str = "2026-06-30 23:59:59.999999", user_id: int | None = None) -> DataFrame:
-    return LG.time_range(_tx(spark, data_dir), start, end, user_id)
+    return LG.time_range(_tx(spark, data_dir), start, end, user_id).drop("tx_month")
 
 
 def enrich_with_user(spark: SparkSession, data_dir: str) -> DataFrame:
