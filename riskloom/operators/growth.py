@@ -9,15 +9,18 @@ each user's ring first reached 2, 3, ..., ``cap`` members.
 Star edges carry the position from which they exist.  The moment a member
 ``m`` joins ``u``'s ring is the smallest, over paths from ``u`` to ``m``, of
 the latest edge position on the path.  Any connected graph of ``cap`` or more
-nodes has at least ``cap`` nodes within ``cap - 1`` hops of each node, so
-``cap - 1`` rounds of "take each neighbour's entries, stamped with the later
-of the edge and entry positions, keep the earliest per member and the
-``cap - 1`` earliest members" give those moments exactly.  Keeping only the
-earliest entries is safe: a neighbour that dropped a member already holds
-``cap - 1`` members that arrived no later.
+nodes has at least ``cap`` nodes within ``cap - 1`` hops of each node, so it
+is enough to know, per user, the ``cap - 1`` earliest members within
+``cap - 1`` hops.  Path doubling gets there in ``1 + ceil(log2(cap - 1))``
+rounds: compose each user's list with its members' lists, stamp each result
+with the later of the two positions, keep the earliest per member and the
+``cap - 1`` earliest members.  Keeping only the earliest entries is safe: a
+member that dropped someone already holds ``cap - 1`` others (itself counted)
+that arrived no later.
 
-Each round is a join, a grouped minimum and a salted top-k; the hub of a busy
-attribute value never has to hold all of its neighbours in one task.
+Each round is a join of bounded lists, a grouped minimum and a salted top-k;
+the hub of a busy attribute value never has to hold all of its neighbours in
+one task.
 """
 
 from __future__ import annotations
@@ -47,24 +50,31 @@ def ring_thresholds(edges: DataFrame, cap: int, salts: int = 16, checkpoint: boo
     thresholds`` where ``thresholds[i]`` is the position at which the ring
     first held ``i + 2`` members; the array is shorter when the ring never
     grows that far.
+
+    The first round keeps each user's ``cap - 1`` earliest neighbours; each
+    later round composes every user's list with the lists of its members,
+    doubling the hops covered (1, 2, 4, ...) until ``cap - 1`` hops are
+    reached.  Lists hold at most ``cap - 1`` entries, so every join is
+    bounded per user; members shared by many users (the hub of a busy
+    address) go through a salted join.
     """
     if checkpoint:
         checkpoint_dir(edges.sparkSession)
     k = cap - 1
-    adj = edges.select(F.col("src").alias("user"), F.col("dst").alias("via"), F.col("t").alias("te"))
-    entries = _top_k(adj.select("user", F.col("via").alias("member"), F.col("te").alias("t")), k, salts)
-    for _ in range(k - 1):
+    direct = edges.select(F.col("src").alias("user"), F.col("dst").alias("member"), "t")
+    entries = _top_k(direct, k, salts)
+    hops = 1
+    while hops < k:
         if checkpoint:
             entries = entries.checkpoint()
-        reach = salted_join(adj, entries.withColumnRenamed("user", "via").withColumnRenamed("t", "tv"),
-                            ["via"], salts=salts, salt_cols=["user"])
-        reach = reach.where(F.col("member") != F.col("user")).select(
-            "user", "member", F.greatest("te", "tv").alias("t"))
-        # Direct neighbours entered in the first round; an entry only ever improves, so a
-        # neighbour dropped then stays behind k earlier members.
-        merged = reach.unionByName(entries)
-        merged = merged.groupBy("user", "member").agg(F.min("t").alias("t"))
+        theirs = entries.select(F.col("user").alias("member"), F.col("member").alias("next"),
+                                F.col("t").alias("t2"))
+        composed = salted_join(entries, theirs, ["member"], salts=salts, salt_cols=["user"])
+        composed = composed.where(F.col("next") != F.col("user")).select(
+            "user", F.col("next").alias("member"), F.greatest("t", "t2").alias("t"))
+        merged = composed.unionByName(entries).groupBy("user", "member").agg(F.min("t").alias("t"))
         entries = _top_k(merged, k, salts)
+        hops *= 2
     return entries.groupBy(F.col("user").alias("user_id")).agg(
         F.array_sort(F.collect_list("t")).alias("thresholds"))
 
