@@ -179,6 +179,60 @@ WHERE epoch_us(created_at) BETWEEN epoch_us(TIMESTAMPTZ '2026-06-01 00:00:00+00'
   AND epoch_us(TIMESTAMPTZ '2026-06-30 23:59:59.999999+00')
 """
 
+
+# Per-row history of the user as of arrival: H (rows at or before r) and windows over it.
+_HISTORY = f"""
+WITH l AS {_LEDGER},
+h AS (
+  SELECT a.id, a.created_at, a.us, a.seq, a.user_id, a.amount, a.country, a.merchant_category,
+    count(*) AS nh, min(b.us) AS first_us,
+    sum(b.amount) - a.amount AS s,
+    count(*) FILTER (WHERE b.us >= a.us - 600000000) AS c10,
+    count(*) FILTER (WHERE b.us >= a.us - 3600000000) AS c1h,
+    coalesce(sum(b.amount) FILTER (WHERE b.us >= a.us - 3600000000), 0) AS s1h,
+    count(*) FILTER (WHERE b.us >= a.us - 86400000000) AS c24,
+    stddev_samp(b.amount::DOUBLE) FILTER (WHERE b.us < a.us OR b.seq < a.seq) AS sd
+  FROM l a JOIN l b ON b.user_id = a.user_id AND (b.us < a.us OR (b.us = a.us AND b.seq <= a.seq))
+  GROUP BY a.id, a.created_at, a.us, a.seq, a.user_id, a.amount, a.country, a.merchant_category)
+"""
+
+VELOCITY_SCORE = _HISTORY + """
+SELECT id AS transaction_id, created_at,
+  CASE WHEN nh > 1 AND s = 0 THEN NULL ELSE
+    ROUND(CAST(least(1.0, greatest(0.0,
+      0.6 * (c10 / 4.0 + c1h / 10.0
+             + c24 / greatest(3.0 * (nh / greatest(1.0, (us - first_us) / 86400000000.0)), 15.0))
+      + 0.4 * (s1h::DOUBLE / (5.0 * CASE WHEN nh = 1 THEN 100.0 ELSE s::DOUBLE / (nh - 1) END))))
+    AS DECIMAL(18,12)), 2)::DECIMAL(5,2) END AS velocity_score
+FROM h
+"""
+
+_ZSCORE = """
+  CASE WHEN coalesce(sd, 0) <> 0 THEN abs(amount::DOUBLE - s::DOUBLE / (nh - 1)) / sd
+       WHEN nh > 1 AND s::DOUBLE / (nh - 1) > 0 THEN abs(amount::DOUBLE - s::DOUBLE / (nh - 1)) / (s::DOUBLE / (nh - 1))
+       ELSE 0.0 END
+"""
+
+AMOUNT_ZSCORE = _HISTORY + f"""
+SELECT id AS transaction_id, created_at, {_ZSCORE} AS amount_zscore FROM h
+"""
+
+DEVIATION_SCORE = _HISTORY + f""",
+n AS (
+  SELECT h.*,
+    (NOT EXISTS (SELECT 1 FROM l b WHERE b.user_id = h.user_id AND b.country = h.country
+                 AND (b.us < h.us OR (b.us = h.us AND b.seq < h.seq)))
+     AND (u.home_country IS NULL OR h.country <> u.home_country)) AS new_country,
+    NOT EXISTS (SELECT 1 FROM l b WHERE b.user_id = h.user_id AND b.merchant_category = h.merchant_category
+                AND (b.us < h.us OR (b.us = h.us AND b.seq < h.seq))) AS new_category,
+    {_ZSCORE} AS z
+  FROM h LEFT JOIN users u ON u.id = h.user_id)
+SELECT id AS transaction_id, created_at, new_country, new_category,
+  ROUND(CAST(0.5 * least(1.0, z / 3.0) + 0.3 * new_country::INTEGER + 0.2 * new_category::INTEGER
+             AS DECIMAL(18,12)), 2)::DECIMAL(5,2) AS deviation_score
+FROM n
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "rolling_activity": ROLLING_ACTIVITY,
     "amount_baseline": AMOUNT_BASELINE,
@@ -201,4 +255,7 @@ ORACLE_SQL: dict[str, str] = {
     "update_users": UPDATE_USERS,
     "assign_serial_ids": ASSIGN_SERIAL_IDS,
     "time_range": TIME_RANGE,
+    "velocity_score": VELOCITY_SCORE,
+    "amount_zscore": AMOUNT_ZSCORE,
+    "deviation_score": DEVIATION_SCORE,
 }
