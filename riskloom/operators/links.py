@@ -3,7 +3,7 @@
 Two shapes of the same relation are built here:
 
 * ordered pairs of users (``shared_*_links``, ``user_links``), the edge set a
-  reviewer reads; its size is quadratic in the number of users of a value;
+  fraud analyst reads; its size is quadratic in the number of users of a value;
 * star edges, which join each user of a value to the value's earliest user.
   They have one row per (value, user) and keep exactly the connectivity of the
   pairs at every moment, so ring detection and ring growth run on them and
