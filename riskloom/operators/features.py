@@ -113,30 +113,48 @@ def bucket_offsets(rows: DataFrame) -> DataFrame:
     )
 
 
-def first_use_positions(rows: DataFrame, value: str, seen: DataFrame | None = None) -> DataFrame:
-    """Per (user, bucket): positions of rows that are the user's first with their ``value``.
+FIRST_USE_KINDS = (("country", "country"), ("category", "merchant_category"))
 
-    ``seen`` optionally lists (user_id, value) pairs already used in stored
-    history; those values are never new.
+
+def first_use_positions(rows: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Per (user, bucket): positions of rows that are the user's first with their country or category.
+
+    Countries and categories are stacked into one (kind, value) column so a
+    single grouped aggregate serves both.  ``seen`` optionally lists
+    (user_id, kind, value) triples already used in stored history; those
+    values are never new.  Returns ``first_country_pos`` and
+    ``first_merchant_category_pos`` arrays.
     """
     own = rows.where(~F.col("is_ctx"))
-    firsts = own.groupBy("user_id", "pbucket", value).agg(F.min(position("us", "seq")).alias("p"))
+    stacked = own.select("user_id", "pbucket", "us", "seq", F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(column).alias("value")) for kind, column in FIRST_USE_KINDS
+    ])).alias("kv")).select("user_id", "pbucket", "us", "seq", "kv.kind", "kv.value")
+    firsts = stacked.groupBy("user_id", "pbucket", "kind", "value").agg(
+        F.min(position("us", "seq")).alias("p"))
     if seen is not None:
-        firsts = firsts.join(seen, ["user_id", value], "left_anti")
-    overall = F.min("p").over(Window.partitionBy("user_id", value))
+        firsts = firsts.join(seen, ["user_id", "kind", "value"], "left_anti")
+    overall = F.min("p").over(Window.partitionBy("user_id", "kind", "value"))
     firsts = firsts.withColumn("g", overall).where(F.col("p") == F.col("g"))
-    return firsts.groupBy(*PART).agg(F.collect_list("p").alias(f"first_{value}_pos"))
+    return firsts.groupBy(*PART).agg(*[
+        F.collect_list(F.when(F.col("kind") == kind, F.col("p"))).alias(f"first_{column}_pos")
+        for kind, column in FIRST_USE_KINDS])
+
+
+def seen_values(history: DataFrame) -> DataFrame:
+    """(user_id, kind, value) triples used by stored history rows."""
+    parts = [history.select("user_id", F.lit(kind).alias("kind"), F.col(column).alias("value"))
+             for kind, column in FIRST_USE_KINDS]
+    return parts[0].unionByName(parts[1]).distinct()
 
 
 def arrival_features(events: DataFrame, cfg: ScoringConfig, user_level: DataFrame | None = None,
-                     history: DataFrame | None = None, seen_countries: DataFrame | None = None,
-                     seen_categories: DataFrame | None = None) -> DataFrame:
+                     history: DataFrame | None = None, seen: DataFrame | None = None) -> DataFrame:
     """Features of every scored row as of its arrival.
 
     ``history`` optionally holds per-user totals of stored rows that arrived
     before every scored row (``user_id, h_n, h_sum, h_sumsq, h_first_us``), and
-    ``seen_countries`` / ``seen_categories`` the (user_id, value) pairs those
-    rows used.  ``user_level`` adds per-user columns (home country, ring
+    ``seen`` the (user_id, kind, value) triples those rows used (see
+    :func:`seen_values`).  ``user_level`` adds per-user columns (home country, ring
     thresholds) through the small per-bucket table, so the large side is not
     shuffled again.
 
@@ -146,9 +164,7 @@ def arrival_features(events: DataFrame, cfg: ScoringConfig, user_level: DataFram
     """
     rows = bucketed_rows(events, cfg)
     activity = trailing_activity(rows, cfg)
-    ctx = (bucket_offsets(rows)
-           .join(first_use_positions(rows, "country", seen_countries), PART, "left")
-           .join(first_use_positions(rows, "merchant_category", seen_categories), PART, "left"))
+    ctx = bucket_offsets(rows).join(first_use_positions(rows, seen), PART, "left")
     user_cols: list[str] = []
     if history is not None:
         ctx = ctx.join(history, "user_id", "left")

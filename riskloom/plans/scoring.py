@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_CONFIG, ScoringConfig
 from riskloom.functions import scoring as S
-from riskloom.operators.features import (arrival_features, bucketed_rows, position, snapshot_features,
-                                         trailing_activity)
+from riskloom.operators.features import (arrival_features, bucketed_rows, position, seen_values,
+                                         snapshot_features, trailing_activity)
 from riskloom.sources.tables import ledger
 from riskloom.operators.growth import ring_size_at, ring_thresholds
 from riskloom.operators.links import attribute_uses, star_edges
@@ -224,13 +224,12 @@ def score_increment(transactions: DataFrame, users: DataFrame, cut: int,
         F.count(F.lit(1)).alias("h_n"), F.sum("amount").alias("h_sum"),
         F.sum(F.col("amount") * F.col("amount")).alias("h_sumsq"),
         F.min(F.unix_micros("created_at")).alias("h_first_us"))
-    seen_countries = history.select("user_id", "country").distinct()
-    seen_categories = history.select("user_id", "merchant_category").distinct()
+    seen = seen_values(history)
     pos_cols = ("tie", "us", "seq")
     thresholds = growth_thresholds(rows.withColumn("us", F.unix_micros("created_at")), cfg, pos_cols)
     user_level = homes(users).join(thresholds, "user_id", "full")
     events = arrival_events(rows, tie=F.col("tie"), scored=is_new)
-    f = arrival_features(events, cfg, user_level, totals, seen_countries, seen_categories)
+    f = arrival_features(events, cfg, user_level, totals, seen)
     f = add_scores(f, cfg, pos_cols=pos_cols)
     return f.select(F.col("id").alias("transaction_id"), "created_at", "user_id", *SCORE_COLUMNS)
 
