@@ -24,10 +24,6 @@ from riskloom.operators.skew import salted_join
 from riskloom.session import checkpoint_dir
 
 
-class ComponentsDidNotConverge(RuntimeError):
-    pass
-
-
 def _orient(edges: DataFrame) -> DataFrame:
     """(child, parent) with parent < child, self loops dropped, each pair once."""
     return (edges.where(F.col("src") != F.col("dst"))
@@ -57,25 +53,21 @@ def _small_star(pairs: DataFrame, salts: int) -> DataFrame:
 
 def _is_star_forest(pairs: DataFrame) -> bool:
     many_parents = pairs.groupBy("child").count().where(F.col("count") > 1).select(F.col("child").alias("node"))
-    chained = pairs.join(pairs.select(F.col("child").alias("parent")), "parent", "left_semi").select(
-        F.col("child").alias("node"))
+    # distinct parents: a hub with many children is looked up once
+    parents = pairs.select(F.col("parent").alias("node")).distinct()
+    chained = parents.join(pairs.select(F.col("child").alias("node")), "node", "left_semi")
     return many_parents.unionByName(chained).isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64, salts: int = 16) -> DataFrame:
+def connected_components(edges: DataFrame, salts: int = 16) -> DataFrame:
     """Label every node of ``edges`` (columns ``src, dst``) with the smallest node of its component.
 
     Returns ``user_id, component``; nodes without edges are absent.
     """
     checkpoint_dir(edges.sparkSession)
     pairs = _orient(edges).checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(pairs):
-            break
+    while not _is_star_forest(pairs):
         pairs = _small_star(_large_star(pairs, salts), salts).checkpoint()
-    else:
-        if not _is_star_forest(pairs):
-            raise ComponentsDidNotConverge(f"no fixpoint after {max_rounds} rounds")
     members = pairs.select(F.col("child").alias("user_id"), F.col("parent").alias("component"))
     roots = pairs.select(F.col("parent").alias("user_id"), F.col("parent").alias("component")).distinct()
     return members.unionByName(roots)

@@ -4,7 +4,8 @@ Jobs never pick a machine-local folder on their own.  Iterative jobs cut their
 lineage with ``DataFrame.checkpoint()`` in the folder the cluster names in
 ``spark.checkpoint.dir``; jobs that store tables write below the folder named
 in ``spark.riskloom.warehouse`` (or, when that is unset, a ``riskloom``
-folder inside the checkpoint folder).
+folder inside the checkpoint folder).  Without ``spark.checkpoint.dir`` both lie
+below ``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
@@ -32,29 +33,24 @@ def build_session(master: str = "local[*]", app_name: str = "riskloom", shuffle_
     return builder.getOrCreate()
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that all executors share: ``spark.checkpoint.dir``, else one below the warehouse."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shared").rstrip("/")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, registered with the context so ``checkpoint()`` works."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: iterative jobs need a shared folder to cut lineage")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return sc.getCheckpointDir()
 
 
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder for tables that jobs store."""
     configured = spark.conf.get(WAREHOUSE_CONF, None)
-    if configured:
-        return configured.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(f"set {WAREHOUSE_CONF} or spark.checkpoint.dir to store tables")
-    return configured.rstrip("/") + "/riskloom"
+    return configured.rstrip("/") if configured else shared_dir(spark) + "/riskloom"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
