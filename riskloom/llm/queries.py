@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import byte_pairs, lines, packing, quality, simhash, token_files
+from riskloom.llm import (
+    byte_pairs,
+    html_text,
+    language_model,
+    lines,
+    packing,
+    quality,
+    simhash,
+    token_files,
+    vectors,
+    warc,
+)
 from riskloom.llm.common import table
 from riskloom.session import new_run_dir
 
@@ -25,6 +36,11 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "labels").where("quality = 1")
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of each embedding."""
+    return vectors.near_duplicates(table(spark, data_dir, "embeddings"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts and a digest of each document after line deduplication."""
     return lines.dedup_lines(table(spark, data_dir, "documents")).select(
@@ -36,11 +52,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_verdicts(table(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return html_text.main_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document under a model of the corpus."""
+    return language_model.score(table(spark, data_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
     return packing.pack(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json")).drop("ids")
 
 
+def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, then list every capture as read back from them."""
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(table(spark, data_dir, "pages"), path)
+    response = F.col("response")
+    return warc.read_captures(spark, path).select(
+        "page_id", response["payload_bytes"].alias("payload_bytes"), response["payload_digest"].alias("payload_digest"),
+        response["type"].alias("record_type"), warc.page_of(response["refers_to"]).alias("refers_to"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     return simhash.simhash_groups(table(spark, data_dir, "documents")).withColumn(
