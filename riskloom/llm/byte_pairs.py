@@ -186,7 +186,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, cache = vocabulary.get()
         for names, texts in (b.columns for b in batches):
-            ids = cache.encode([t or "" for t in texts.to_pylist()])
+            ids = cache.encode(texts.to_pylist())
             yield pa.record_batch({"doc_id": names, "ids": pa.array(ids, pa.binary()),
                                    "decoded": pa.array(map(pairs.decode, ids), pa.binary())})
 

@@ -7,12 +7,18 @@ process encodes a chunk once and remembers its ids.
 
 from __future__ import annotations
 
+import json
+import os
 import re
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
+
+from tokenizers import Tokenizer
 
 #: A cut that no pre-tokenizer rule crosses: before a single space between two visible characters.
 SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
+#: Further ones inside a chunk: between a letter and punctuation or a line end, and after a single line end.
+INNER_CUT = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?\n])|(?<=\S\n)(?=[^\W\d_])")
 
 
 class ChunkCache:
@@ -22,8 +28,9 @@ class ChunkCache:
     Memory is bounded: at ``max_chars`` remembered characters the cache starts anew.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], max_chars: int = 10_000_000):
-        self.encode_chunks, self.max_chars = encode_chunks, max_chars
+    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], lower_case: bool = False,
+                 max_chars: int = 20_000_000):
+        self.encode_chunks, self.lower_case, self.max_chars = encode_chunks, lower_case, max_chars
         self._clear()
 
     def _clear(self) -> None:
@@ -32,19 +39,29 @@ class ChunkCache:
         self.spaced: dict[str, bytes | None] = {}
         self.chars = 0
 
-    def _learn(self, exact: Iterable[str], spaced: Iterable[str]) -> None:
-        exact, words = list(exact), []
+    def _learn(self, exact: set[str], spaced: set[str]) -> None:
+        """Remember the ids of new strings, and of new words as they are after a space."""
+        parts = {}
         for w in spaced:
-            if w and not w[0].isspace() and not w[-1].isspace():
-                words.append(w)
-            else:
+            if not w or w[0].isspace() or w[-1].isspace():
                 self.spaced[w] = None
-        ids = self.encode_chunks(exact + [" " + w for w in words])
-        self.exact.update(zip(exact, ids))
-        self.spaced.update(zip(words, ids[len(exact):]))
-        self.chars += sum(map(len, exact)) + sum(map(len, words)) + 8 * (len(exact) + len(words))
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
+            elif len(found := INNER_CUT.split(w)) > 1 and not found[0][-1].isspace():
+                parts[w] = found
+        whole = [w for w in spaced | {p[0] for p in parts.values()} if w not in parts and w not in self.spaced]
+        strings = list(exact.union(*(p[1:] for p in parts.values())) - self.exact.keys())
+        ids = self.encode_chunks(strings + [" " + w for w in whole])
+        self.exact.update(zip(strings, ids))
+        self.spaced.update(zip(whole, ids[len(strings):]))
+        for w, (first, *rest) in parts.items():
+            self.spaced[w] = self.spaced[first] + b"".join(map(self.exact.__getitem__, rest))
+        self.chars += sum(len(w) + 8 for group in (strings, whole, parts) for w in group)
+
+    def prepare(self, text: str | None) -> str:
+        """The text to look up; A-Z in lower case where the tokenizer would do that anyway."""
+        return (text or "").encode().lower().decode() if self.lower_case else text or ""
+
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+        texts = list(map(self.prepare, texts))
         if self.chars > self.max_chars:
             self._clear()
         heads: set[str] = set()
@@ -53,7 +70,7 @@ class ChunkCache:
             head, *rest = text.split(" ")
             heads.add(head)
             words.update(rest)
-        self._learn(heads - self.exact.keys(), words - self.spaced.keys())
+        self._learn(heads, words - self.spaced.keys())
         out: list[bytes] = []
         uncut = []
         for k, text in enumerate(texts):
@@ -65,7 +82,7 @@ class ChunkCache:
             else:
                 out.append(self.exact[head] + b"".join(ids))
         chunks = [SAFE_CUT.split(texts[k]) for k in uncut]
-        self._learn(set().union(*chunks) - self.exact.keys(), ())
+        self._learn(set().union(*chunks), set())
         for k, parts in zip(uncut, chunks):
             out[k] = b"".join(map(self.exact.__getitem__, parts))
         return out
@@ -73,11 +90,7 @@ class ChunkCache:
 
 def library_cache(content: bytes) -> ChunkCache:
     """A cache over a tokenizer of the tokenizers library, given the contents of its JSON file."""
-    import os
-
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_str(content.decode())
     tokenizer.encode_special_tokens = True
 
@@ -88,4 +101,6 @@ def library_cache(content: bytes) -> ChunkCache:
             out += [array("I", x.ids).tobytes() for x in found]
         return out
 
-    return ChunkCache(encode_chunks)
+    normalizer = json.loads(content)["normalizer"] or {}
+    steps = normalizer.get("normalizers", [normalizer])
+    return ChunkCache(encode_chunks, lower_case=any(x.get("type") == "Lowercase" for x in steps))

@@ -34,7 +34,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, end_id: int, sequence: int) ->
         tokens = vocabulary.get()
         for names, texts in (b.columns for b in batches):
             out: dict[str, list] = {"doc_id": [], "start": [], "length": [], "doc_tokens": [], "ids": []}
-            for name, ids in zip(names.to_pylist(), tokens.encode([t or "" for t in texts.to_pylist()])):
+            for name, ids in zip(names.to_pylist(), tokens.encode(texts.to_pylist())):
                 ids += end
                 for lo in range(0, len(ids), 4 * sequence):
                     part = ids[lo:lo + 4 * sequence]

@@ -53,7 +53,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         ids: list[bytes] = []
         size = 0
         for own, texts in (b.columns for b in batches):
-            for name, found in zip(own.to_pylist(), tokens.encode([t or "" for t in texts.to_pylist()])):
+            for name, found in zip(own.to_pylist(), tokens.encode(texts.to_pylist())):
                 names.append(name)
                 ids.append(found + end)
                 size += len(found) // 4 + 1
