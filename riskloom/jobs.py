@@ -87,8 +87,11 @@ def ring_growth_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return SC.ring_growth_timeline(_tx(spark, data_dir))
 
 
-def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SC.score_transactions(_tx(spark, data_dir), _users(spark, data_dir))
+def score_transactions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Score every payment, store the scores at ``location`` (replacing earlier ones) and return them as stored."""
+    location = location or new_run_dir(spark, "scored_transactions")
+    SC.score_transactions(_tx(spark, data_dir), _users(spark, data_dir)).write.mode("overwrite").parquet(location)
+    return spark.read.parquet(location)
 
 
 def flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,9 +169,9 @@ def _rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.risk_dashboard(SC.scored_features(_tx(spark, data_dir), _users(spark, data_dir)))
 
 
-def risk_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly rollup, stored as a table (replaced on each refresh) and read back."""
-    location = new_run_dir(spark, "risk_dashboard") + "/rollup"
+def risk_dashboard(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The hourly rollup, stored at ``location`` (replaced on each refresh) and read back."""
+    location = location or new_run_dir(spark, "risk_dashboard") + "/rollup"
     R.store_rollup(_rollup(spark, data_dir), location)
     return spark.read.parquet(location)
 
@@ -205,16 +208,17 @@ def latest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.latest_feed(_feed(spark, data_dir))
 
 
-def _stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the ledger and store the scores (append-only, idempotent); returns the store read back."""
-    location = new_run_dir(spark, "scores") + "/fraud_scores"
+def _stored_scores(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Score the ledger and add the scores that ``location`` lacks; returns the store read back."""
+    location = location or new_run_dir(spark, "scores") + "/fraud_scores"
     scored = SC.scored_features(_tx(spark, data_dir), _users(spark, data_dir))
     sinks.write_scores(R.stored_scores(scored), location)
     return sinks.read_scores(spark, location)
 
 
-def write_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored_scores(spark, data_dir)
+def write_scores(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store a score per payment at ``location``; scores stored before keep their values and time."""
+    return _stored_scores(spark, data_dir, location)
 
 
 def transactions_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +232,7 @@ def lookup_score(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ledger housekeeping and quality
 
 def read_ledger_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, "transactions", table_location(data_dir, "transactions"))
+    return read_table(spark, "transactions", table_location(spark, data_dir, "transactions"))
 
 
 def dedup_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,11 +275,9 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # Table maintenance
 
 def write_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the ledger by month twice (the second append adds nothing) and read it back."""
+    """Append the ledger to a folder partitioned by month and read it back."""
     location = new_run_dir(spark, "ledger") + "/transactions"
-    tx = _tx(spark, data_dir)
-    sinks.write_monthly(tx, location)
-    sinks.write_monthly(tx, location)
+    sinks.write_monthly(_tx(spark, data_dir), location)
     return sinks.read_ledger(spark, location)
 
 
@@ -288,9 +290,11 @@ def expire_months(spark: SparkSession, data_dir: str, before: str = "2026-06") -
     return sinks.read_ledger(spark, location)
 
 
-def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_if_absent(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load the device registry; skipped rows are stored at ``location`` with the key they collided on."""
     devices = load(spark, data_dir, "devices")
-    inserted, _ = D.insert_if_absent(devices, ["id", "fingerprint"], ["first_seen", "id", "fingerprint"])
+    inserted, skipped = D.insert_if_absent(devices, ["id", "fingerprint"], ["first_seen", "id", "fingerprint"])
+    skipped.write.mode("overwrite").parquet(location or new_run_dir(spark, "skipped_devices"))
     return inserted
 
 
@@ -334,9 +338,9 @@ def ingest_payment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                       load(spark, data_dir, "cards"), load(spark, data_dir, "devices"), run)
 
 
-def backfill_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild ledger, scores and rollup from the ledger export; returns the stored scores."""
-    run = new_run_dir(spark, "backfill")
+def backfill_ledger(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Rebuild ledger, scores and rollup at ``location``, replacing earlier ones; returns the stored scores."""
+    run = location or new_run_dir(spark, "backfill")
     return BF.backfill_ledger(_tx(spark, data_dir), _users(spark, data_dir), load(spark, data_dir, "cards"),
                               load(spark, data_dir, "devices"), run)
 
@@ -390,7 +394,7 @@ def register_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table read as a stream; a single-file table is named by a glob, as stream sources list folders."""
-    location = table_location(data_dir, name)
+    location = table_location(spark, data_dir, name)
     if location.endswith(".parquet"):
         head, _, tail = location.rpartition("/")
         location = f"{head}/{{{tail}}}"

@@ -14,8 +14,7 @@ from riskloom.operators.quality import error_list, rule_violations
 from riskloom.session import checkpoint_dir
 
 
-def insert_if_absent(new: DataFrame, keys: list[str], order: list[str], existing: DataFrame | None = None,
-                     max_rounds: int = 64) -> tuple[DataFrame, DataFrame]:
+def insert_if_absent(new: DataFrame, keys: list[str], order: list[str], existing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Load rows in ``order`` so that a row colliding on any of ``keys`` with an inserted row is skipped.
 
     Returns ``(inserted, skipped)``; ``skipped`` carries ``collided_on``, the
@@ -28,13 +27,16 @@ def insert_if_absent(new: DataFrame, keys: list[str], order: list[str], existing
     settles at least the earliest pending row; in practice chains of
     collisions are short and two or three rounds suffice.
     """
-    spark = new.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(new.sparkSession)
     cols = new.columns
+    counted = new.groupBy(*cols).agg(F.count("*").cast("int").alias("_copies"))
+    # an exact copy shares every key with its first row
+    copies = counted.where("_copies > 1").withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_copies"))))
+    new = counted.select(*cols)
     pending = new.withColumn("_o", F.struct(*[F.col(c) for c in order] + [F.col(c) for c in cols]))
     pending = pending.withColumn("_rid", F.xxhash64(*[F.col(c) for c in cols]))
     inserted = existing.select(*cols) if existing is not None else None
-    skipped_parts = []
+    skipped_parts: list[DataFrame] = []
 
     def drop_blocked(rows: DataFrame, taken: DataFrame) -> tuple[DataFrame, DataFrame]:
         blocked = None
@@ -49,9 +51,7 @@ def insert_if_absent(new: DataFrame, keys: list[str], order: list[str], existing
         pending, blocked = drop_blocked(pending, inserted)
         skipped_parts.append(blocked)
     pending = pending.checkpoint()
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
+    while not pending.isEmpty():
         # A winner is first in each of its key groups among all pending rows.
         ok = pending
         for key in keys:
@@ -67,16 +67,9 @@ def insert_if_absent(new: DataFrame, keys: list[str], order: list[str], existing
         inserted = winners.drop("_o", "_rid") if inserted is None else inserted.unionByName(
             winners.drop("_o", "_rid"))
         pending = rest.checkpoint()
-    else:
-        if not pending.isEmpty():
-            raise RuntimeError(f"collision chains longer than {max_rounds} rounds")
-    skipped = skipped_parts[0] if skipped_parts else None
-    for part in skipped_parts[1:]:
-        skipped = skipped.unionByName(part)
-    if skipped is None:
-        skipped = new.limit(0).withColumn("collided_on", F.lit(None).cast("string"))
-    else:
-        skipped = skipped.drop("_o", "_rid")
+    skipped = copies.select(*cols, F.lit(keys[0]).alias("collided_on"))
+    for part in skipped_parts:
+        skipped = skipped.unionByName(part.drop("_o", "_rid"))
     if inserted is None:
         inserted = new.limit(0)
     return inserted, skipped

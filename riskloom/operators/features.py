@@ -207,14 +207,11 @@ def arrival_features(events: DataFrame, cfg: ScoringConfig, user_level: DataFram
 def sample_stddev(n: Column, s: Column, q: Column) -> Column:
     """Sample standard deviation from count, sum and sum of squares; null below two rows.
 
-    The numerator ``n * q - s * s`` is exact in decimal for any realistic
-    ledger, so there is no cancellation error; on decimal overflow the double
-    formula takes over.
+    The numerator ``n * q - s * s`` is exact in decimal, so there is no
+    cancellation error; sums too large for a decimal raise an overflow error.
     """
-    exact = F.try_subtract(F.try_multiply(n.cast("decimal(20,0)"), q), F.try_multiply(s, s))
     nd = n.cast("double")
-    approx = q.cast("double") * nd - s.cast("double") * s.cast("double")
-    numer = F.coalesce(exact.cast("double"), approx)
+    numer = (n.cast("decimal(20,0)") * q - s * s).cast("double")
     var = F.greatest(F.lit(0.0), numer / (nd * (nd - F.lit(1.0))))
     return F.when(n >= 2, F.sqrt(var))
 

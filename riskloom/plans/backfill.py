@@ -64,6 +64,7 @@ def ingest_payment_requests(requests: DataFrame, users: DataFrame, cards: DataFr
     row per distinct request.
     """
     checked = I.resolve_references(I.parse_requests(requests), users, cards, devices)
-    sinks.write_monthly(I.accepted_payments(checked), f"{location}/transactions")
+    stored = f"{location}/transactions"
+    sinks.write_monthly(I.accepted_payments(checked, sinks.last_seq(requests.sparkSession, stored)), stored)
     sinks.quarantine(I.rejected_requests(checked), f"{location}/rejected_requests")
     return I.request_results(checked)

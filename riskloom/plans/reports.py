@@ -23,10 +23,6 @@ from riskloom.sources.tables import ledger
 ROLLUP_COLUMNS = ["merchant_category", "country", "transaction_hour", "transaction_count", "flagged_count",
                   "total_volume", "avg_risk_score"]
 
-# Largest axis the heatmap accepts; the axes are configuration, not data.
-MAX_AXIS_CODES = 1000
-
-
 def half_up_mean_cents(sum_cents, n):
     """Mean of non-negative cent values rounded half up, in integer arithmetic, as decimal(5,2)."""
     cents = F.floor((F.lit(2) * sum_cents + n) / (F.lit(2) * n))
@@ -72,10 +68,7 @@ def axis_codes(risk_axes: DataFrame) -> tuple[list[str], list[str]]:
     The axes are a small configuration table; they are read on the driver
     because they name the grid's rows and the matrix's columns.
     """
-    rows = (risk_axes.dropDuplicates(["axis", "code"]).orderBy("axis", "position", "code")
-            .limit(2 * MAX_AXIS_CODES + 1).collect())
-    if len(rows) > 2 * MAX_AXIS_CODES:
-        raise ValueError("heatmap axes are too long")
+    rows = (risk_axes.dropDuplicates(["axis", "code"]).orderBy("axis", "position", "code").collect())
     countries = [r["code"] for r in rows if r["axis"] == "country"]
     categories = [r["code"] for r in rows if r["axis"] == "category"]
     return countries, categories

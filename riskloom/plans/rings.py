@@ -59,9 +59,12 @@ def rings_with_card_links(transactions: DataFrame, cards: DataFrame,
     return ring_members(transactions, cards, cfg).orderBy("ring_id", "user_id")
 
 
-def user_ring(transactions: DataFrame, users: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every account with its ring, or nulls when it belongs to none."""
+def user_ring(transactions: DataFrame, users: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG,
+              user_ids: list[int] | None = None) -> DataFrame:
+    """Every account, or each of ``user_ids``, with its ring, or nulls when it belongs to none."""
     accounts = users.select(F.col("id").alias("user_id")).distinct()
+    if user_ids is not None:
+        accounts = accounts.where(F.col("user_id").isin(user_ids))
     return accounts.join(ring_members(transactions, None, cfg), "user_id", "left").select(
         "user_id", "ring_id", "ring_size", "ring_volume")
 

@@ -41,7 +41,7 @@ def register_sql(spark: SparkSession, tables: dict[str, DataFrame], cfg: Scoring
     """Register each DataFrame of ``tables`` as a view and the scoring functions.
 
     With a ``fraud_rings`` view present, the table function
-    ``user_fraud_ring(user_id)`` returns that user's ring.
+    ``user_fraud_ring(user_id)`` returns that user's ring, or one row of nulls for a user without one.
     """
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
@@ -50,4 +50,5 @@ def register_sql(spark: SparkSession, tables: dict[str, DataFrame], cfg: Scoring
         spark.sql("""
             CREATE OR REPLACE TEMPORARY FUNCTION user_fraud_ring(uid BIGINT)
             RETURNS TABLE (ring_id STRING, ring_size INT, ring_volume DECIMAL(22,2))
-            RETURN SELECT ring_id, ring_size, ring_volume FROM fraud_rings WHERE user_id = uid""")
+            RETURN SELECT r.ring_id, r.ring_size, r.ring_volume
+                   FROM (SELECT uid AS asked) LEFT JOIN fraud_rings r ON r.user_id = asked""")

@@ -53,6 +53,12 @@ def warehouse_dir(spark: SparkSession) -> str:
     return configured.rstrip("/") if configured else shared_dir(spark) + "/riskloom"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on whatever file system the path names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job; nothing is ever written there before."""
     return f"{warehouse_dir(spark)}/{job}/run-{uuid.uuid4().hex}"

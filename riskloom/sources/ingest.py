@@ -96,21 +96,24 @@ def request_results(checked: DataFrame) -> DataFrame:
     return checked.select("request_id", "accepted", *[F.when(ok, v).alias(k) for k, v in fields.items()])
 
 
-def accepted_payments(checked: DataFrame) -> DataFrame:
+def accepted_payments(checked: DataFrame, after: int = 0) -> DataFrame:
     """Ledger rows of accepted requests with a stable id and arrival number.
 
-    ``seq`` is the arrival time in microseconds times 100 plus the request's
-    rank among requests received in the same microsecond.
+    ``seq`` numbers the payments in order of arrival (ties by request_id),
+    starting after ``after``, the largest number given out before.
     """
-    ok = checked.where(F.col("accepted"))
-    us = F.unix_micros("received_at")
-    rank = F.row_number().over(Window.partitionBy("received_at").orderBy("request_id")) - 1
+    # count within each minute, then add the minutes before: no task sees all rows
+    ok = checked.where(F.col("accepted")).withColumn("minute", F.date_trunc("minute", "received_at"))
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)  # a row per minute
+    minutes = ok.groupBy("minute").count().select("minute", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    ok = ok.join(minutes, "minute")
+    rank = F.row_number().over(Window.partitionBy("minute").orderBy("received_at", "request_id"))
     return ok.select(
         request_uuid(F.col("request_id")).alias("id"),
         F.col("user_id_v").alias("user_id"), F.col("card_id_v").alias("card_id"), "device_id", "ip_address",
         F.col("amount_v").alias("amount"), "merchant", "merchant_category", "country",
         F.col("received_at").alias("created_at"), F.col("status_v").alias("status"),
-        (us * 100 + rank).alias("seq"))
+        (F.col("before") + rank + after).alias("seq"))
 
 
 def rejected_requests(checked: DataFrame) -> DataFrame:

@@ -8,18 +8,17 @@ pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import schemas
+from riskloom.session import path_exists
 
 
-def table_location(data_dir: str, name: str) -> str:
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a named table lives inside a data folder."""
     single = f"{data_dir.rstrip('/')}/{name}.parquet"
-    if "://" in data_dir or os.path.exists(single):
+    if path_exists(spark, single):
         return single
     return f"{data_dir.rstrip('/')}/{name}"
 
@@ -45,7 +44,7 @@ def read_table(spark: SparkSession, name: str, location: str, fmt: str = "parque
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Typed scan of a named table inside a data folder."""
-    return read_table(spark, name, table_location(data_dir, name))
+    return read_table(spark, name, table_location(spark, data_dir, name))
 
 
 def ledger(transactions: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ per-request outcome under ``results/batch_id=N`` and the rejects under
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.session import path_exists
 from riskloom.sources import ingest as I
 from riskloom.sources import sinks
 
@@ -28,15 +28,14 @@ class RequestIngestor:
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
         batch = batch_df.dropDuplicates(["request_id"])
-        try:
+        if path_exists(spark, f"{self.state_dir}/results"):
             done = spark.read.parquet(f"{self.state_dir}/results").where(F.col("batch_id") < batch_id)
             batch = batch.join(done.select("request_id"), "request_id", "left_anti")
-        except AnalysisException:
-            pass
         checked = I.resolve_references(I.parse_requests(batch), self.users, self.cards, self.devices)
         checked.write.mode("overwrite").parquet(f"{self.state_dir}/checked/batch_id={batch_id}")
         checked = spark.read.parquet(f"{self.state_dir}/checked/batch_id={batch_id}")
-        sinks.write_monthly(I.accepted_payments(checked), f"{self.state_dir}/transactions")
+        ledger = f"{self.state_dir}/transactions"
+        sinks.write_monthly(I.accepted_payments(checked, sinks.last_seq(spark, ledger)), ledger)
         I.rejected_requests(checked).write.mode("overwrite").parquet(
             f"{self.state_dir}/rejected/batch_id={batch_id}")
         I.request_results(checked).write.mode("overwrite").parquet(f"{self.state_dir}/results/batch_id={batch_id}")

@@ -15,7 +15,6 @@ batch's distinct rows).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,16 +22,15 @@ from riskloom import schemas
 from riskloom.operators.components import connected_components
 from riskloom.operators.links import LEDGER_ATTRIBUTES
 from riskloom.schemas import MONEY_SUM
+from riskloom.session import path_exists
 
 LEDGER_COLS = [f.name for f in schemas.TRANSACTIONS.fields]
 
 
 def _read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
-    return df.where(F.col("batch_id") < batch_id)
+    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 
 
 class RingTracker:
@@ -66,11 +64,14 @@ class RingTracker:
         uses.write.mode("overwrite").parquet(f"{self.path('uses')}/batch_id={batch_id}")
         uses = spark.read.parquet(f"{self.path('uses')}/batch_id={batch_id}")
 
-        # Hub of each value: its earliest user over all batches so far.
-        candidates = uses if old_uses is None else uses.unionByName(
-            old_uses.drop("batch_id").join(uses.select("kind", "value").distinct(), ["kind", "value"], "left_semi"))
+        # Hub of each value: a user stored earlier when there is one, as all stored users of a value are
+        # linked already; a newcomer that arrived before them would cut the new links off.
+        candidates = uses.withColumn("new", F.lit(True))
+        if old_uses is not None:
+            known = old_uses.drop("batch_id").join(uses.select("kind", "value").distinct(), ["kind", "value"], "left_semi")
+            candidates = candidates.unionByName(known.withColumn("new", F.lit(False)))
         hubs = candidates.groupBy("kind", "value").agg(
-            F.min(F.struct("first", "user_id")).getField("user_id").alias("hub"))
+            F.min(F.struct("new", "first", "user_id")).getField("user_id").alias("hub"))
         edges = uses.join(hubs, ["kind", "value"]).where(F.col("user_id") != F.col("hub")).select(
             F.col("user_id").alias("a"), F.col("hub").alias("b"))
 
