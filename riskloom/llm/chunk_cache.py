@@ -13,6 +13,7 @@ import re
 from array import array
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: A cut that no pre-tokenizer rule crosses: before a single space between two visible characters.
@@ -29,7 +30,7 @@ class ChunkCache:
     """
 
     def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], lower_case: bool = False,
-                 max_chars: int = 20_000_000):
+                 max_chars: int = 14_000_000):
         self.encode_chunks, self.lower_case, self.max_chars = encode_chunks, lower_case, max_chars
         self._clear()
 
@@ -64,28 +65,25 @@ class ChunkCache:
         texts = list(map(self.prepare, texts))
         if self.chars > self.max_chars:
             self._clear()
-        heads: set[str] = set()
-        words: set[str] = set()
-        for text in texts:
-            head, *rest = text.split(" ")
-            heads.add(head)
-            words.update(rest)
-        self._learn(heads, words - self.spaced.keys())
-        out: list[bytes] = []
-        uncut = []
+        heads, known, gaps, new = [], [], {}, set()
         for k, text in enumerate(texts):
             head, *rest = text.split(" ")
-            ids = list(map(self.spaced.__getitem__, rest))
-            if None in ids or head[-1:].isspace():
-                uncut.append(k)
-                out.append(b"")
-            else:
-                out.append(self.exact[head] + b"".join(ids))
-        chunks = [SAFE_CUT.split(texts[k]) for k in uncut]
-        self._learn(set().union(*chunks), set())
-        for k, parts in zip(uncut, chunks):
-            out[k] = b"".join(map(self.exact.__getitem__, parts))
-        return out
+            ids = list(map(self.spaced.get, rest))
+            if None in ids:
+                gaps[k] = [(j, rest[j]) for j, x in enumerate(ids) if x is None]
+                new.update(w for _, w in gaps[k])
+            heads.append(head)
+            known.append(ids)
+        self._learn(set(heads), new - self.spaced.keys())
+        uncut = {k: SAFE_CUT.split(texts[k]) for k, head in enumerate(heads) if head[-1:].isspace()}
+        for k, words in gaps.items():
+            for j, w in words:
+                known[k][j] = self.spaced[w]
+            if None in known[k]:
+                uncut[k] = SAFE_CUT.split(texts[k])
+        self._learn(set().union(*uncut.values()), set())
+        return [b"".join(map(self.exact.__getitem__, uncut[k])) if k in uncut else self.exact[head] + b"".join(ids)
+                for k, (head, ids) in enumerate(zip(heads, known))]
 
 
 def library_cache(content: bytes) -> ChunkCache:
@@ -94,12 +92,31 @@ def library_cache(content: bytes) -> ChunkCache:
     tokenizer = Tokenizer.from_str(content.decode())
     tokenizer.encode_special_tokens = True
 
+    # many words are encoded as one text, with a token between them that none of them contains
+    joint, mark = next((x, ids[0]) for x in ("\n", " \x01 ")
+                       if len(ids := tokenizer.encode(x, add_special_tokens=False).ids) == 1)
+
+    def simple(chunk: str) -> bool:
+        word = chunk[1:] if chunk[:1] == " " else chunk
+        return word.split() == [word] and "\x01" not in word
+
     def encode_chunks(chunks: list[str]) -> list[bytes]:
-        out = []
-        for lo in range(0, len(chunks), 5000):
-            found = tokenizer.encode_batch_fast(chunks[lo:lo + 5000], add_special_tokens=False)
-            out += [array("I", x.ids).tobytes() for x in found]
-        return out
+        words, others = [], []
+        for c in chunks:
+            (words if simple(c) else others).append(c)
+        ids: list[bytes] = []
+        for lo in range(0, len(words), 100_000):
+            part = words[lo:lo + 100_000]
+            texts = [joint.join(part[k:k + 200]) for k in range(0, len(part), 200)]
+            for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                found = np.array(x.ids, "<u4")
+                cuts, found = (4 * np.flatnonzero(found == mark)).tolist(), found.tobytes()
+                ids += [found[i:j] for i, j in zip([0, *(k + 4 for k in cuts)], [*cuts, len(found)])]
+        known = dict(zip(words, ids))
+        for lo in range(0, len(others), 1000):
+            part = others[lo:lo + 1000]
+            known.update(zip(part, (array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(part, add_special_tokens=False))))
+        return list(map(known.__getitem__, chunks))
 
     normalizer = json.loads(content)["normalizer"] or {}
     steps = normalizer.get("normalizers", [normalizer])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.chunk_cache import library_cache
-from riskloom.llm.common import TaskFile, stored
+from riskloom.llm.common import TaskFile, slices, stored
 
 
 def pieces(docs: DataFrame, tokenizer_file: str, end_id: int, sequence: int) -> DataFrame:
@@ -32,7 +32,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, end_id: int, sequence: int) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = vocabulary.get()
-        for names, texts in (b.columns for b in batches):
+        for names, texts in (b.columns for b in slices(batches, 1000)):
             out: dict[str, list] = {"doc_id": [], "start": [], "length": [], "doc_tokens": [], "ids": []}
             for name, ids in zip(names.to_pylist(), tokens.encode(texts.to_pylist())):
                 ids += end

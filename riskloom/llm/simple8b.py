@@ -26,13 +26,16 @@ def encode(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
         code = np.uint64((1 << escape) - 1)
         escaped = ids[ids >= code].astype(np.uint32)
         ids = np.minimum(ids, code)
-    n, bits = len(ids), np.frexp(ids.astype(np.float64))[1]
-    at = np.arange(n)
-    selector = np.full(n, 15)
-    for s in range(14, -1, -1):  # the last that fits has the most ids
-        wide = np.concatenate(([0], np.cumsum(bits > WIDTHS[s])))
-        if wide[-1] < n:
-            selector[wide[np.minimum(at + COUNTS[s], n)] == wide[at]] = s
+    n, bits = len(ids), np.frexp(ids.astype(np.float64))[1].astype(np.int8)
+    # the narrowest width that holds every id fits everywhere; fewer and fewer places fit the ones below
+    widest = int(np.searchsorted(WIDTHS, bits.max(initial=0)))
+    selector, at = np.full(n, widest), np.arange(n)
+    for s in range(widest - 1, -1, -1):
+        wide = np.concatenate(([0], np.cumsum(bits > WIDTHS[s], dtype=np.int32)))
+        at = at[wide[np.minimum(at + COUNTS[s], n)] == wide[at]]
+        if not len(at):
+            break
+        selector[at] = s
     steps, starts, i = COUNTS[selector].tolist(), [], 0
     while i < n:
         starts.append(i)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import simple8b
 from riskloom.llm.chunk_cache import library_cache
-from riskloom.llm.common import TaskFile
+from riskloom.llm.common import TaskFile, slices
 
 BLOCK_IDS = 65536
 BLOCKS = pa.schema([
@@ -52,7 +52,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         names: list[int | None] = []
         ids: list[bytes] = []
         size = 0
-        for own, texts in (b.columns for b in batches):
+        for own, texts in (b.columns for b in slices(batches, 1000)):
             for name, found in zip(own.to_pylist(), tokens.encode(texts.to_pylist())):
                 names.append(name)
                 ids.append(found + end)
