@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.chunk_cache import ChunkCache
-from riskloom.llm.common import TaskFile
+from riskloom.llm.common import TaskFile, slices
 
 #: how text is split before merging, as the vocabulary's publisher defines it
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -171,7 +171,7 @@ class BytePairs:
 def load_ranks(content: bytes) -> tuple[BytePairs, ChunkCache]:
     """Encoder and its cache from the lines of a rank file: a base64 token and its rank."""
     pairs = BytePairs({base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())})
-    return pairs, ChunkCache(pairs.encode_chunks)
+    return pairs, ChunkCache(pairs.encode_chunks, max_chars=8_000_000)
 
 
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -185,7 +185,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, cache = vocabulary.get()
-        for names, texts in (b.columns for b in batches):
+        for names, texts in (b.columns for b in slices(batches, 2000)):
             ids = cache.encode(texts.to_pylist())
             yield pa.record_batch({"doc_id": names, "ids": pa.array(ids, pa.binary()),
                                    "decoded": pa.array(map(pairs.decode, ids), pa.binary())})
