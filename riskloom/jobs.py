@@ -19,6 +19,7 @@ from riskloom.operators import links as LK
 from riskloom.operators import quality as Q
 from riskloom.plans import backfill as BF
 from riskloom.plans import reports as R
+from riskloom.plans import reviews as RV
 from riskloom.plans import rings as RG
 from riskloom.plans import scoring as SC
 from riskloom.plans import sql as SQ
@@ -31,6 +32,7 @@ from riskloom.sources import sinks
 from riskloom.sources.tables import load, month_of, read_table, table_location
 
 FEED_CARRY = ("merchant", "device_id", "ip_address")
+NOTHING_YET = -2**63  # below every arrival number
 
 
 def _tx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,6 +231,20 @@ def lookup_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.lookup_score(load(spark, data_dir, "score_lookups"), _stored_scores(spark, data_dir))
 
 
+def flag_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RV.flag_review(_tx(spark, data_dir), _users(spark, data_dir))
+
+
+def case_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RV.case_lookup(load(spark, data_dir, "score_lookups"), _tx(spark, data_dir), _users(spark, data_dir))
+
+
+def score_lookups_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the ledger as a stream, then answer each lookup with what was stored when it was asked."""
+    scores = ST.read_output(spark, _scored_stream(spark, data_dir), "scores")
+    return RV.lookups_by_time(load(spark, data_dir, "score_lookups"), load(spark, data_dir, "score_commits"), scores)
+
+
 # Ledger housekeeping and quality
 
 def read_ledger_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,12 +298,13 @@ def write_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_months(spark: SparkSession, data_dir: str, before: str = "2026-06") -> DataFrame:
-    """Write the ledger by month, drop the months before ``before`` and read back what remains."""
+    """Write the ledger by month, store it without the months before ``before`` and read that back."""
     location = new_run_dir(spark, "retention") + "/transactions"
     tx = _tx(spark, data_dir)
     tx.withColumn("tx_month", month_of(F.col("created_at"))).write.partitionBy("tx_month").parquet(location)
-    sinks.expire_months(spark, location, before)
-    return sinks.read_ledger(spark, location)
+    kept = new_run_dir(spark, "retention") + "/transactions"
+    sinks.expire_months(spark, location, before, kept)
+    return sinks.read_ledger(spark, kept)
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -338,6 +355,13 @@ def ingest_payment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                       load(spark, data_dir, "cards"), load(spark, data_dir, "devices"), run)
 
 
+def ingest_and_score_requests(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Take in and score the payment requests at ``location``; returns an answer per accepted request."""
+    return BF.ingest_and_score(load(spark, data_dir, "payment_requests"), _tx(spark, data_dir), _users(spark, data_dir),
+                               load(spark, data_dir, "cards"), load(spark, data_dir, "devices"),
+                               location or new_run_dir(spark, "ingest_and_score"))
+
+
 def backfill_ledger(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rebuild ledger, scores and rollup at ``location``, replacing earlier ones; returns the stored scores."""
     run = location or new_run_dir(spark, "backfill")
@@ -379,6 +403,7 @@ def register_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     SQ.register_sql(spark, {
         "transactions": tx, "users": users, "fraud_scores": scores,
         "fraud_rings": RG.ring_members(tx), "live_risk_dashboard": R.risk_dashboard(scored),
+        "current_scores": SC.rescore_snapshot(tx, users),
     })
     return spark.sql("""
         SELECT s.transaction_id, s.composite_score,
@@ -409,8 +434,11 @@ def _drain(query) -> None:
 
 def _scored_stream(spark: SparkSession, data_dir: str) -> str:
     state = new_run_dir(spark, "stream_scores")
-    _drain(ST.start(_stream(spark, data_dir, "transactions"), _users(spark, data_dir), state,
-                    state + "/_checkpoint", {"availableNow": True}))
+    users = _users(spark, data_dir)
+    # files come in any order, so no payment is ready before the whole table has been read
+    _drain(ST.start(_stream(spark, data_dir, "transactions"), users, state, state + "/_checkpoint",
+                    {"availableNow": True}, complete_up_to=lambda: NOTHING_YET))
+    ST.release(spark, users, state)
     return state
 
 

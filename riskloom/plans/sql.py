@@ -42,6 +42,8 @@ def register_sql(spark: SparkSession, tables: dict[str, DataFrame], cfg: Scoring
 
     With a ``fraud_rings`` view present, the table function
     ``user_fraud_ring(user_id)`` returns that user's ring, or one row of nulls for a user without one.
+    With a ``current_scores`` view (a row per payment), ``velocity_now(id)`` and ``deviation_now(id)``
+    return what a payment scores against all other payments of its user; 0 for an unknown id.
     """
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
@@ -52,3 +54,10 @@ def register_sql(spark: SparkSession, tables: dict[str, DataFrame], cfg: Scoring
             RETURNS TABLE (ring_id STRING, ring_size INT, ring_volume DECIMAL(22,2))
             RETURN SELECT r.ring_id, r.ring_size, r.ring_volume
                    FROM (SELECT uid AS asked) LEFT JOIN fraud_rings r ON r.user_id = asked""")
+    if "current_scores" in tables:
+        for factor in ("velocity", "deviation"):
+            spark.sql(f"""
+                CREATE OR REPLACE TEMPORARY FUNCTION {factor}_now(ref STRING)
+                RETURNS DECIMAL(5,2)
+                RETURN (SELECT CASE WHEN COUNT(*) = 0 THEN 0 ELSE MAX(s.{factor}_score) END
+                        FROM current_scores s WHERE s.transaction_id = ref)""")

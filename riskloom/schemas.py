@@ -81,6 +81,11 @@ SCORE_LOOKUPS = T.StructType([
     T.StructField("asked_at", T.TimestampType()),
 ])
 
+SCORE_COMMITS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("stored_at", T.TimestampType()),
+])
+
 RISK_AXES = T.StructType([
     T.StructField("axis", T.StringType()),
     T.StructField("code", T.StringType()),
@@ -106,6 +111,7 @@ TABLES: dict[str, T.StructType] = {
     "user_updates": USER_UPDATES,
     "erasure_requests": ERASURE_REQUESTS,
     "score_lookups": SCORE_LOOKUPS,
+    "score_commits": SCORE_COMMITS,
     "risk_axes": RISK_AXES,
     "fraud_scores": SCORES,
 }

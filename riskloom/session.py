@@ -59,6 +59,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly below ``path``."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(found)
+    return [status.getPath().getName() for status in listed]
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job; nothing is ever written there before."""
     return f"{warehouse_dir(spark)}/{job}/run-{uuid.uuid4().hex}"
