@@ -15,9 +15,9 @@ single task.  Here each user's history is cut into time buckets of
 * first use of a country or category is the first row of its (user, value)
   pair, found by a map-side-combined ``min`` and handed back per bucket.
 
-The partitioning is set once by ``repartition(user_id, bucket)``; the
-deduplication, all windows and the final join reuse it, so the large input is
-shuffled once.
+The deduplication, the windows and the final join share the partitioning by
+``(user_id, bucket)``.  Offsets and first uses read the ledger again, with
+fewer columns, and shuffle their grouped rows.
 
 Input rows need ``id, user_id, us, seq, tie, amount, country,
 merchant_category, scored``.  ``us`` is ``created_at`` in microseconds.

@@ -5,12 +5,10 @@ computes the velocity, deviation and ring factors from the rows that had
 arrived before it (arrival order is ``(created_at, seq)``), the weighted
 composite and the flag.  Later rows never change an earlier score.
 
-The plan reads the ledger once for the per-user features (one shuffle by user
-and time bucket, see :mod:`riskloom.operators.features`) and once for the ring
-growth (grouped minimums and a few rounds over star edges, see
-:mod:`riskloom.operators.growth`).  Per-user results reach the large side
-through the small per-(user, bucket) table, so the ledger itself is shuffled
-once.
+The per-user features are partitioned by user and time bucket (see
+:mod:`riskloom.operators.features`); ring growth comes from grouped minimums and
+a few rounds over star edges (see :mod:`riskloom.operators.growth`).  Per-user
+results reach the payments through the small per-(user, bucket) table.
 """
 
 from __future__ import annotations
