@@ -3,12 +3,11 @@
 Vectors are normalised and cut in two halves, each with its own codebook.  The
 pairs of codewords form a grid of cells, and every vector is posted in one
 cell.  As a query, a vector visits cells in the order of their distance (the
-multi-sequence algorithm) as long as a link of the wanted similarity can
-plausibly lie there.  All candidates are then verified by exact cosine.
+multi-sequence algorithm) as long as a link of the wanted similarity can lie
+there.  All candidates are then verified by exact cosine.
 
-How far the traversal goes is measured: pairs at exactly the wanted similarity
-are made from the sample that the codebooks are fitted on, and the reach covers
-``recall`` of them.  Closer pairs are found more often still.
+No link is lost: the distance to a cell never exceeds that to a vector in it,
+and two unit vectors of cosine c are the square root of 2 - 2c apart.
 """
 
 from __future__ import annotations
@@ -94,22 +93,12 @@ class MultiIndex:
             yield cells
 
 
-def fit_index(sample: np.ndarray, similarity: float, codewords: int, recall: float) -> MultiIndex:
-    """Codebooks and reach from a sample of vectors."""
+def fit_index(sample: np.ndarray, similarity: float, codewords: int) -> MultiIndex:
+    """Codebooks from a sample of vectors, and the reach that no link exceeds."""
     rng, sample = np.random.default_rng(0), _unit(sample)
     middle = sample.shape[1] // 2
-    index = MultiIndex((_codebook(sample[:, :middle], codewords, rng), _codebook(sample[:, middle:], codewords, rng)), 0.0)
-    # partners at exactly the wanted similarity, in random directions
-    base = sample[rng.integers(0, len(sample), 50_000)]
-    aside = rng.normal(size=base.shape)
-    aside -= (aside * base).sum(1, keepdims=True) * base
-    lengths = np.linalg.norm(aside, axis=1, keepdims=True)
-    partner = similarity * base + (1 - similarity**2) ** 0.5 * aside / np.where(lengths > 0, lengths, 1)
-    cell, (first, second) = index.cells(partner), index.gaps(base)
-    rows, width = np.arange(len(base)), len(index.books[1])
-    needed = first[rows, cell // width] + second[rows, cell % width]
-    index.reach = float(np.quantile(needed, recall)) + 1e-12
-    return index
+    books = _codebook(sample[:, :middle], codewords, rng), _codebook(sample[:, middle:], codewords, rng)
+    return MultiIndex(books, 2 - 2 * similarity + 1e-9)  # the rest is for rounding
 
 
 def _verify(similarity: float):
@@ -134,8 +123,8 @@ def _verify(similarity: float):
     return run
 
 
-def near_duplicates(embeddings: DataFrame, similarity: float = 0.93, recall: float = 0.9999, cell_rows: int = 800,
-                    sample_rows: int = 20_000, tile_rows: int = 4096) -> DataFrame:
+def near_duplicates(embeddings: DataFrame, similarity: float = 0.93, cell_rows: int = 800, sample_rows: int = 20_000,
+                    tile_rows: int = 4096) -> DataFrame:
     """Link vectors of one label by cosine: ``vec_id, n_links, component_id, kept``, one row per input row.
 
     ``n_links`` counts the other vectors with a cosine of at least
@@ -160,7 +149,7 @@ def near_duplicates(embeddings: DataFrame, similarity: float = 0.93, recall: flo
     nodes = nodes.where(F.size("vector") == size["size"])
     codewords = max(8, math.isqrt(size["n"] // cell_rows))
     sample = nodes.orderBy(F.xxhash64("node")).limit(sample_rows).select("vector").toPandas()["vector"]
-    index = fit_index(np.stack(sample.to_numpy()), similarity, codewords, recall)
+    index = fit_index(np.stack(sample.to_numpy()), similarity, codewords)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

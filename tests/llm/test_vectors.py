@@ -42,6 +42,17 @@ def test_links_equal_all_pairs(spark, rows):
     assert got == expected(rows)
 
 
+def test_no_link_is_lost_where_few_directions_matter(spark):
+    rng = np.random.default_rng(6)
+    spread = np.arange(1, 17) ** -1.5
+    vectors = (rng.normal(size=(1500, 16)) * spread).astype(np.float32).tolist()
+    rows = [(i, v, 1) for i, v in enumerate(vectors)]
+    units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.93).sum(1) - 1
+    got = {r["vec_id"]: r["n_links"] for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == dict(enumerate(links.tolist()))
+
+
 def test_odd_rows(spark):
     one = [1.0, 2.0, 3.0, 4.0]
     rows = near_duplicates(spark.createDataFrame([(None, one, 1), (3, one, 1), (4, one, 1), (5, one, None)], SCHEMA)).collect()
