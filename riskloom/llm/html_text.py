@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -35,72 +36,115 @@ BOUNDARIES = CONTAINERS | {"dl", "ol", "table", "ul"}
 #: open elements that a start tag ends; any other block ends a paragraph
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
-UNWANTED_TAGS = {"aside", "button", "dialog", "footer", "form", "menu", "nav", "select"}
-UNWANTED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|sidebar|menu|nav|navbar|navigation|breadcrumbs?|masthead"
-    r"|footer|cookies?|consent|notice|newsletter|subscribe|popup|modal|share|sharing|social|related|recommended"
-    r"|comments?|disqus|replies|respond|widget|toolbar|pagination|pager)(?:$|[\s_-])|^(?:site-|page-)?header$", re.I)
+UNWANTED_TAGS = {"aside", "button", "dialog", "footer", "menu", "nav", "select"}
+#: names of places around an article; a wrapper of the whole page may bear them too
+SIDE_PLACES = re.compile(
+    r"(?:^|[\s_-])(?:banner|promo\w*|sidebar|menu|nav|navbar|navigation|breadcrumbs?|masthead|footer|toolbar|pagination|pager)"
+    r"(?:$|[\s_-])|(?:^|\s)widget(?:$|[\s_-])|^(?:site-|page-)?header$", re.I)
+#: names of texts beside an article, which can be longer than the article
+SIDE_TEXTS = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|cookies?|consent|notice|newsletter|subscribe|popup|modal|share|sharing|social"
+    r"|related|recommended|comments?|disqus|replies|respond)(?:$|[\s_-])", re.I)
+#: names that tell what an element has or lacks, not what it is: has-sidebar, page-with-menu, no-comments
+TRAITS = re.compile(r"(?<!\S)(?:\S*[_-])?(?:has|no|with|without)[_-]\S*", re.I)
 
 
 @dataclass
 class Element:
-    """An element of a page with the text that counts for it."""
+    """An element of a page with the wanted text inside it."""
 
     tag: str
     path: str
     parent: Element | None
     unwanted: bool
-    chars: int = 0
+    side: str = ""  # "place" or "text" when its name or tag suggests a part beside the article
+    chars: int = 0  # outside of links
     headings: int = 0
+    articles: int = 0  # outermost article and main elements
     children: list[Element] = field(default_factory=list)
 
 
+@dataclass
+class Block:
+    """Text up to the next block element: pieces with the elements that hold them."""
+
+    element: Element
+    pieces: list[tuple[Element, str]]
+
+    def text(self) -> str:
+        return " ".join(unescape("".join(x for e, x in self.pieces if not e.unwanted)).split())
+
+
+@lru_cache(10_000)
+def _side(name: str) -> str:
+    """What kind of side part a class, id or role names, if any."""
+    name = TRAITS.sub("", name).strip()
+    return "text" if SIDE_TEXTS.search(name) else "place" if SIDE_PLACES.search(name) else ""
+
+
 def _open(tag: str, attributes: str, parent: Element) -> Element:
     names = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
     unwanted = parent.unwanted or tag in UNWANTED_TAGS
-    article = tag in ("article", "main", "body", "html")
-    if not unwanted and not article:
-        unwanted = any(map(UNWANTED_NAMES.search, names.values()))
+    side = ""
+    if not unwanted and tag not in ("body", "html"):
+        side = max(map(_side, names.values()), default="") or ("place" if tag == "form" else "")
         if tag == "header":  # the page's own header; an article's header holds its title
             above = parent
             while above.parent and above.tag not in ("article", "main"):
                 above = above.parent
-            unwanted = unwanted or above.parent is None
+            unwanted = above.parent is None
     path = parent.path
     if tag in CONTAINERS and tag != "body":
         first = (names.get("class") or "").split()[:1]
         step = ".".join([tag, *(re.sub(r"\d+", "#", x) for x in first)])
         path = "/".join([*path.split("/")[-7:], step])  # the nearest containers tell enough
-    return Element(tag, path, parent, unwanted)
+    return Element(tag, path, parent, unwanted, side)
+
+
+def _weigh(elements: list[Element], blocks: list[Block]) -> None:
+    """Sum up the wanted text inside each element; ``elements`` has parents before children."""
+    for e in elements:
+        e.chars = e.headings = e.articles = 0
+    for block in blocks:
+        if text := block.text():
+            linked = sum(len(x) for e, x in block.pieces if e.tag == "a" and not e.unwanted)
+            block.element.chars += max(0, len(text) - linked)
+            block.element.headings += block.element.tag == "h1"
+    for e in reversed(elements):
+        if e.tag in ("article", "main") and not e.side and e.chars:
+            e.articles = 1
+        if e.parent:
+            e.parent.chars += e.chars
+            e.parent.headings += e.headings
+            e.parent.articles += e.articles
+
+
+def _holds_article(e: Element, page: Element) -> bool:
+    """Whether an element named like a side part holds the page's article all the same."""
+    if e.articles != page.articles:
+        return False
+    if page.articles == 1:
+        return True
+    return 2 * e.chars > page.chars and (e.side == "place" or page.articles > 0 or e.headings == page.headings > 0)
 
 
 def read_page(html: str) -> tuple[Element, list[tuple[Element, str]]]:
     """The root element, and the wanted blocks of text in page order with the element that holds each."""
     root = here = Element("", "", None, False)
-    blocks: list[tuple[Element, str]] = []
-    pending: list[str] = []
-    linked = at = 0
+    elements, blocks = [root], []
+    pending: list[tuple[Element, str]] = []
+    at = 0
 
     def flush() -> None:
-        nonlocal linked
-        text = " ".join(unescape("".join(pending)).split())
-        if text:
-            blocks.append((here, text))
-            above: Element | None = here
-            while above:
-                above.chars += max(0, len(text) - linked)
-                above.headings += here.tag == "h1"
-                above = above.parent
-        pending.clear()
-        linked = 0
+        if pending:
+            blocks.append(Block(here, pending.copy()))
+            pending.clear()
 
     while at < len(html):
         found = TOKEN.search(html, at)
         text = html[at:found.start() if found else len(html)]
-        if not here.unwanted:
-            pending.append(text)
-            if here.tag == "a":
-                linked += len(text)
+        if text and not here.unwanted:
+            pending.append((here, text))
         if not found:
             break
         at = found.end()
@@ -111,7 +155,7 @@ def read_page(html: str) -> tuple[Element, list[tuple[Element, str]]]:
         if tag in BLOCKS:
             flush()
         elif tag == "br":
-            pending.append(" ")
+            pending.append((here, " "))
         if end:
             above = here
             while above.parent and above.tag != tag:
@@ -130,8 +174,15 @@ def read_page(html: str) -> tuple[Element, list[tuple[Element, str]]]:
                     here = above.parent
             here = _open(tag, attributes, here)
             here.parent.children.append(here)
+            elements.append(here)
     flush()
-    return root, blocks
+    _weigh(elements, blocks)
+    if any(e.side for e in elements):
+        for e in elements[1:]:
+            own = e.side and e.tag not in ("article", "main") and not _holds_article(e, root)
+            e.unwanted = bool(e.unwanted or e.parent.unwanted or own)
+        _weigh(elements, blocks)
+    return root, [(b.element, text) for b in blocks if (text := b.text())]
 
 
 def best_container(root: Element) -> Element:

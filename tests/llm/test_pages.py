@@ -28,6 +28,15 @@ def test_article_without_the_rest():
     assert extract(deep) == "deep"
 
 
+def test_wrappers_named_like_side_parts_keep_the_article():
+    article, text = "<h1>Title</h1><p>The whole story of the day.</p><p>Its end.</p>", "Title\n\nThe whole story of the day.\n\nIts end."
+    side = "<div class=sidebar>Most read</div><div id=comments><p>First!</p></div>"
+    for page in (f'<div class="content has-sidebar"><article>{article}</article>{side}</div>', f"<form id=f>{article}{side}</form>",
+                 f'<form><div class="layout-sidebar">{article}</div>{side}</form>', f'<div class="post no-comments">{article}</div>{side}',
+                 f'<div class="related-layout"><main>{article}</main></div>{side}'):
+        assert extract(f"<body><nav>Menu</nav>{page}<footer>Site</footer></body>") == text, page
+
+
 def test_pages_of_a_host_agree(spark):
     page = "<body><div class=teaser{}><p>{}</p></div><div class=story><h2>Head</h2><p>{}</p></div></body>"
     rows = [(i, f"http://News.example/{i}", page.format(i, "Read this too", "Some words of the story. " * 9)) for i in range(5)]
