@@ -186,18 +186,22 @@ def read_page(html: str) -> tuple[Element, list[tuple[Element, str]]]:
 
 
 def best_container(root: Element) -> Element:
-    """The smallest container that still holds the article and its heading."""
-    best, level = root, [root]
-    while level:
-        inner = [c for e in level for c in e.children if not c.unwanted]
-        level = []
-        for c in inner:
-            if c.chars * 2 > best.chars and c.headings == best.headings:
-                level = [c]
-                if c.tag in CONTAINERS:
-                    best = c
-                break
-        if best.tag in ("article", "main"):
+    """The page's only article or main element, or else the smallest container of nearly all wanted text.
+
+    Parts of an article that lie side by side stay together.  An article
+    element has to hold most of the text, and no heading may stand outside.
+    """
+    best = here = root
+    while root.chars:
+        inner = [c for c in here.children if not c.unwanted and c.headings == root.headings]
+        one = [c for c in inner if root.articles == c.articles == 1 and 2 * c.chars > root.chars]
+        # measured against the whole page, so that levels don't add up their losses
+        here = next(iter(one or [c for c in inner if 10 * c.chars >= 9 * root.chars]), None)
+        if here is None:
+            break
+        if here.tag in CONTAINERS and (10 * here.chars >= 9 * root.chars or here.tag in ("article", "main")):
+            best = here
+        if here.tag in ("article", "main"):
             break
     return best
 

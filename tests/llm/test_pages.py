@@ -37,6 +37,15 @@ def test_wrappers_named_like_side_parts_keep_the_article():
         assert extract(f"<body><nav>Menu</nav>{page}<footer>Site</footer></body>") == text, page
 
 
+def test_parts_of_an_article_stay_together():
+    intro, story = "How it all began. " * 6, "How it went on. " * 4
+    for head in ("<h1>Title</h1>", "<h2>Title</h2>"):
+        page = f"<body><div class=content><div class=intro>{head}<p>{intro}</p></div><div class=story><p>{story}</p></div></div></body>"
+        assert extract(page) == f"Title\n\n{intro.strip()}\n\n{story.strip()}"
+    sections = f"<body><article><p>{intro}</p></article><article><p>{story}</p></article></body>"
+    assert extract(sections) == f"{intro.strip()}\n\n{story.strip()}"
+
+
 def test_pages_of_a_host_agree(spark):
     page = "<body><div class=teaser{}><p>{}</p></div><div class=story><h2>Head</h2><p>{}</p></div></body>"
     rows = [(i, f"http://News.example/{i}", page.format(i, "Read this too", "Some words of the story. " * 9)) for i in range(5)]
