@@ -17,8 +17,7 @@ from riskloom.llm.queries import tokenizer_file, trusted_documents
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    rejected = quality.quality_verdicts(docs, trusted_documents(spark, data_dir)).where(~F.col("kept"))
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return quality.good_documents(docs, trusted_documents(spark, data_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

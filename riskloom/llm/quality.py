@@ -103,9 +103,23 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, min_words: int = 50, m
     have no words and fail.  Without trusted documents every score is 0.
     Repeated rows stay repeated; other columns of ``docs`` are ignored.
     """
+    return _judged(docs.select("doc_id", "text"), trusted, min_words, max_repeat_percent, threshold, buckets, max_trusted).drop("text")
+
+
+def good_documents(docs: DataFrame, trusted: DataFrame, **rules: float) -> DataFrame:
+    """The rows of ``docs`` that ``quality_verdicts`` keeps, each judged by its own text; all columns stay."""
+    whole = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    # the optimizer moves no condition below a row number; moved there, it would compute the counts again at every mention
+    judged = _judged(whole, trusted, **rules).withColumn("number", F.monotonically_increasing_id())
+    return judged.where("kept and number >= 0").select(*[c if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+
+
+def _judged(docs: DataFrame, trusted: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, threshold: float = -0.5,
+            buckets: int = 16384, max_trusted: int = 50_000) -> DataFrame:
+    """Add counts, score and verdict to each row."""
     weights = ngram_weights(docs, trusted, buckets, max_trusted)
     table = F.split(F.lit(",".join(f"{w:.3f}" for w in weights)), ",").cast("array<double>")  # one constant, folded once
-    counted = base_counts(docs.select("doc_id", "text")).drop("text").withColumn("features", _features(buckets))
+    counted = base_counts(docs).withColumn("features", _features(buckets))
     total = F.aggregate("features", F.lit(0.0), lambda sum_, bucket: sum_ + F.get(table, bucket))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (counted.withColumn("score", total / F.greatest(F.col("n_words"), F.lit(1)))

@@ -114,15 +114,32 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct_fingerprints")
-    links = linked_fingerprints(distinct.where(F.col("node").isNotNull()), radius)
-    groups = connected_components(links).select(F.col("user_id").alias("node"), "component")
-    named = (distinct.join(groups, "node", "left")
-             .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
+    named = _with_component(distinct, radius).select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def _with_component(distinct: DataFrame, radius: int) -> DataFrame:
+    """Add ``component``, the smallest node in reach; null for a node without links."""
+    links = linked_fingerprints(distinct.where(F.col("node").isNotNull()).select("fingerprint", "node"), radius)
+    groups = connected_components(links).select(F.col("user_id").alias("node"), "component")
+    return distinct.join(groups, "node", "left")
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Keep one document of each group, the one with the smallest doc_id; all columns stay."""
-    groups = simhash_groups(docs, shingle_words, radius)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group, one with the smallest doc_id; all columns stay.
+
+    Rows are told apart by a key of their own, so repeated rows and rows
+    without doc_id count as copies like any other.
+    """
+    @F.arrow_udf("long")
+    def prints(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t, shingle_words) for t in texts.to_pylist()], np.uint64).view(np.int64))
+
+    # stored with their keys, which another run of the same plan could deal out differently
+    rows = stored(docs.select(F.struct(*docs.columns).alias("row"), prints("text").alias("fingerprint"))
+                  .withColumn("key", F.monotonically_increasing_id()), "keyed_documents")
+    first = F.min(F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "key"))
+    distinct = stored(rows.groupBy("fingerprint").agg(first.alias("first")).withColumn("node", F.col("first.key")), "distinct_fingerprints")
+    kept = (_with_component(distinct, radius).groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+            .select("first.key"))
+    return rows.join(kept, "key", "left_semi").select("row.*")

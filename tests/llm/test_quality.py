@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from riskloom.llm.quality import quality_verdicts
+from riskloom.llm.quality import good_documents, quality_verdicts
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,15 @@ def test_counts_and_verdicts(spark, make_docs, texts):
     assert judged and all(kept == (i < 60) for i, kept in judged.items())
 
 
+def test_each_row_has_its_own_verdict(spark, make_docs, texts):
+    good, junk = texts[0], "x " * 3000
+    docs = make_docs([(1, good), (1, junk), (None, good), (None, junk), (2, good), (2, good)])
+    kept = good_documents(docs, spark.createDataFrame([], "doc_id long"), max_repeat_percent=100)
+    assert kept.columns == docs.columns and kept.count() == 6
+    kept = good_documents(docs.withColumn("row", docs["lang"]), spark.createDataFrame([], "doc_id long"), max_repeat_percent=99)
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [(0, good), (1, good), (2, good), (2, good)]
+
+
 def test_odd_rows(spark, make_docs):
     none = spark.createDataFrame([], "doc_id long")
     docs = make_docs([(None, "a b"), (1, "a b"), (1, "a b")]).selectExpr("*", "'x' as words", "1 as bucket", "2 as row")

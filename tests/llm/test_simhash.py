@@ -69,6 +69,13 @@ def test_drop_keeps_one_of_each_group(make_docs, texts):
     assert {r["doc_id"] for r in kept.collect()} == set(groups({i: fingerprint(t) for i, t in texts.items()}).values())
 
 
+def test_drop_keeps_one_row_among_repeated_and_unnamed_ones(make_docs):
+    same, other = "a b c d", "quite another text with words of its own"
+    rows = [(5, same), (5, same), (7, same), (None, same), (None, other), (None, other), (9, None), (9, None)]
+    kept = drop_near_duplicates(make_docs(rows)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == [(0, other), (5, same), (9, "")]
+
+
 def test_odd_rows(make_docs):
     rows = simhash_groups(make_docs([(None, "a b c d"), (5, "a b c d"), (5, "a b c d")])).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"]) for r in rows) == [(0, 5), (5, 5), (5, 5)]
