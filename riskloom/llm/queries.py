@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import (
     byte_pairs,
+    decontamination,
     html_text,
     language_model,
     lines,
@@ -22,6 +23,7 @@ from riskloom.llm import (
     token_files,
     vectors,
     warc,
+    whitening,
 )
 from riskloom.llm.common import table
 from riskloom.session import new_run_dir
@@ -95,3 +97,16 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(table(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and benchmark items found in each document."""
+    found = decontamination.find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.col("items").cast("array<string>"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 strongest components of each embedding, scaled to unit variance."""
+    return whitening.whiten(table(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
