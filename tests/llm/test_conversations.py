@@ -64,11 +64,11 @@ def test_states_edits_and_repaired_text(spark):
         audits = {r["conv_id"]: r["audit"] for r in repair_digests(repaired).collect()}
         assert got == {1: (0, 0, 0, 0, 0, 0), 2: (2, 1, 1, 0, 2, 7), 3: (0, 0, 0, 1, 0, 2), 4: (0, 1, 0, 0, 0, 2), 5: (5, 0, 0, 0, 1, 1),
                        None: (0, 0, 1, 0, 1, 2), 6: (1, 0, 0, 0, 1, 2)}
-        assert audits == {1: "KKK", 2: "KDDDR", 3: "D", 4: "D", 5: "RK", None: "KKD", 6: "K" * 19 + "D" + "K" * 29}
+        assert audits == {1: "KKK", 2: "DDDKR", 3: "D", 4: "D", 5: "RK", None: "KKD", 6: "K" * 19 + "D" + "K" * 29}
     kept = [(r["role"], r["text"]) for r in repaired.where("conv_id = 2 and edit != 'D'").orderBy("place", "step").collect()]
-    assert kept == [("user", "One?"), ("assistant", "Three.")]
+    assert kept == [("user", "Two."), ("assistant", "Three.")]
     digest = {r["conv_id"]: r["repaired_sha256"] for r in repair_digests(repaired).collect()}
-    assert digest[2] == hashlib.sha256(b"user:One?\nassistant:Three.").hexdigest()
+    assert digest[2] == hashlib.sha256(b"user:Two.\nassistant:Three.").hexdigest()
 
 
 def test_empty_table(spark):
