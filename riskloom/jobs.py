@@ -32,7 +32,6 @@ from riskloom.sources import sinks
 from riskloom.sources.tables import load, month_of, read_table, table_location
 
 FEED_CARRY = ("merchant", "device_id", "ip_address")
-NOTHING_YET = -2**63  # below every arrival number
 
 
 def _tx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,10 +434,9 @@ def _drain(query) -> None:
 def _scored_stream(spark: SparkSession, data_dir: str) -> str:
     state = new_run_dir(spark, "stream_scores")
     users = _users(spark, data_dir)
-    # files come in any order, so no payment is ready before the whole table has been read
+    files = ST.first_numbers(spark, table_location(spark, data_dir, "transactions"))
     _drain(ST.start(_stream(spark, data_dir, "transactions"), users, state, state + "/_checkpoint",
-                    {"availableNow": True}, complete_up_to=lambda: NOTHING_YET))
-    ST.release(spark, users, state)
+                    {"availableNow": True}, files=files))
     return state
 
 

@@ -50,6 +50,17 @@ def ring_thresholds(edges: DataFrame, cap: int, salts: int = 16, checkpoint: boo
     thresholds`` where ``thresholds[i]`` is the position at which the ring
     first held ``i + 2`` members; the array is shorter when the ring never
     grows that far.
+    """
+    return thresholds_of(earliest_members(edges, cap, salts, checkpoint))
+
+
+def thresholds_of(members: DataFrame) -> DataFrame:
+    """The thresholds of each user from the entries of :func:`earliest_members`."""
+    return members.groupBy(F.col("user").alias("user_id")).agg(F.array_sort(F.collect_list("t")).alias("thresholds"))
+
+
+def earliest_members(edges: DataFrame, cap: int, salts: int = 16, checkpoint: bool = True) -> DataFrame:
+    """``user, member, t``: the ``cap - 1`` earliest other members of each user's ring and when they joined it.
 
     The first round keeps each user's ``cap - 1`` earliest neighbours; each
     later round composes every user's list with the lists of its members,
@@ -75,8 +86,7 @@ def ring_thresholds(edges: DataFrame, cap: int, salts: int = 16, checkpoint: boo
         merged = composed.unionByName(entries).groupBy("user", "member").agg(F.min("t").alias("t"))
         entries = _top_k(merged, k, salts)
         hops *= 2
-    return entries.groupBy(F.col("user").alias("user_id")).agg(
-        F.array_sort(F.collect_list("t")).alias("thresholds"))
+    return entries
 
 
 def ring_size_at(thresholds, pos, cap: int):

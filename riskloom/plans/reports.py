@@ -29,27 +29,41 @@ def half_up_mean_cents(sum_cents, n):
     return F.when(n > 0, (cents / F.lit(100)).cast(SCORE)).otherwise(F.lit(0).cast(SCORE))
 
 
+#: The hourly rollup as sums, which add up over any split of the payments.
+ROLLUP_SUMS = ("merchant_category string, country string, transaction_hour timestamp, transaction_count long, "
+               "flagged_count long, total_volume decimal(22,2), scored_cents long, scored_count long")
+ROLLUP_KEY = ["merchant_category", "country", "transaction_hour"]
+
+
+def rollup_sums(scored: DataFrame) -> DataFrame:
+    """Count, flagged payments, volume and score sums per category, country and hour."""
+    cents = F.when(F.col("composite_score").isNotNull(), (F.col("composite_score") * 100).cast("long"))
+    return scored.groupBy("merchant_category", "country", F.date_trunc("hour", F.col("created_at")).alias("transaction_hour")).agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.count(F.when(F.col("flagged"), F.lit(1))).alias("flagged_count"),
+        F.sum("amount").cast(MONEY_SUM).alias("total_volume"),
+        F.sum(cents).alias("scored_cents"), F.count(cents).alias("scored_count"))
+
+
+def add_rollup_sums(sums: DataFrame) -> DataFrame:
+    """Add up the sums of several parts of the ledger."""
+    names = [part.split()[0] for part in ROLLUP_SUMS.split(", ")][3:]
+    return sums.groupBy(*ROLLUP_KEY).agg(*[F.sum(c).cast(dict(sums.dtypes)[c]).alias(c) for c in names])
+
+
+def finish_rollup(sums: DataFrame) -> DataFrame:
+    """The rollup as it is read, with mean scores in place of their sums."""
+    return sums.select(*ROLLUP_KEY, "transaction_count", "flagged_count", "total_volume",
+                       half_up_mean_cents(F.col("scored_cents"), F.col("scored_count")).alias("avg_risk_score"))
+
+
 def risk_dashboard(scored: DataFrame) -> DataFrame:
     """Hourly rollup per category and country: payments, flagged payments, volume, mean composite.
 
     Rows without a composite score add to the count and volume only; a group
     with no scored row has mean 0.00.
     """
-    scored_cents = F.when(F.col("composite_score").isNotNull(),
-                          (F.col("composite_score") * 100).cast("long"))
-    grouped = scored.groupBy(
-        "merchant_category", "country",
-        F.date_trunc("hour", F.col("created_at")).alias("transaction_hour"),
-    ).agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.count(F.when(F.col("flagged"), F.lit(1))).alias("flagged_count"),
-        F.sum("amount").cast(MONEY_SUM).alias("total_volume"),
-        F.sum(scored_cents).alias("_cents"),
-        F.count(scored_cents).alias("_n"),
-    )
-    return grouped.select(
-        "merchant_category", "country", "transaction_hour", "transaction_count", "flagged_count",
-        "total_volume", half_up_mean_cents(F.col("_cents"), F.col("_n")).alias("avg_risk_score"))
+    return finish_rollup(rollup_sums(scored))
 
 
 def store_rollup(rollup: DataFrame, location: str) -> None:

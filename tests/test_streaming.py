@@ -64,6 +64,27 @@ def test_stream_scores_follow_seq_order_across_batches(spark, odd_dir):
     assert rollup.agg(F.sum("transaction_count")).first()[0] == len(model)
 
 
+def test_scores_do_not_depend_on_the_order_of_files(spark, odd_dir):
+    tx = load(spark, odd_dir, "transactions").drop("tx_month")
+    users = load(spark, odd_dir, "users")
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part in (1, 0, 3, 2):
+        split_by_seq(tx, 4, scratch + "/in", part, part + 1)
+    ST.start(run_stream(spark, scratch + "/in"), users, scratch + "/state", scratch + "/ck", {"availableNow": True},
+             files=ST.first_numbers(spark, scratch + "/in")).awaitTermination()
+    scores = spark.read.parquet(scratch + "/state/scores")
+    rows = sorted(model_rows(tx.dropDuplicates(["id", "created_at"])), key=lambda r: r["seq"])
+    model = score_rows(rows, {r.id: r.home_country for r in users.collect()})
+    got = scores.collect()
+    assert len(got) == len(model)
+    for r in got:
+        expected = model[(r.transaction_id, _us(r.created_at))]
+        assert {f: getattr(r, f) for f in SC.SCORE_COLUMNS} == {f: expected[f] for f in SC.SCORE_COLUMNS}
+    # half of the numbers are complete after the second file, all after the fourth
+    per_batch = {r["batch_id"]: r["count"] for r in scores.groupBy("batch_id").count().collect()}
+    assert set(per_batch) == {1, 3} and min(per_batch.values()) > len(model) / 3
+
+
 def test_stream_restart_gives_the_same_result(spark, small_dir):
     tx = load(spark, small_dir, "transactions").drop("tx_month")
     users = load(spark, small_dir, "users")
