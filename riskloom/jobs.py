@@ -17,8 +17,10 @@ from riskloom.operators import dimensions as D
 from riskloom.operators import ledger as LG
 from riskloom.operators import links as LK
 from riskloom.operators import quality as Q
+from riskloom.operators import references as RF
 from riskloom.plans import backfill as BF
 from riskloom.plans import reports as R
+from riskloom.plans import retirement as RT
 from riskloom.plans import reviews as RV
 from riskloom.plans import rings as RG
 from riskloom.plans import scoring as SC
@@ -29,7 +31,7 @@ from riskloom.streaming import ingest as SI
 from riskloom.streaming import rings as SR
 from riskloom.streaming import scoring as ST
 from riskloom.sources import sinks
-from riskloom.sources.tables import load, month_of, read_table, table_location
+from riskloom.sources.tables import load, read_table, table_location
 
 FEED_CARRY = ("merchant", "device_id", "ip_address")
 
@@ -149,6 +151,10 @@ def ring_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return RG.ring_transactions(_tx(spark, data_dir))
 
 
+def ring_growth_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.ring_growth_by_attribute(_tx(spark, data_dir))
+
+
 def rings_with_card_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return RG.rings_with_card_links(_tx(spark, data_dir), load(spark, data_dir, "cards"))
 
@@ -297,13 +303,18 @@ def write_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_months(spark: SparkSession, data_dir: str, before: str = "2026-06") -> DataFrame:
-    """Write the ledger by month, store it without the months before ``before`` and read that back."""
-    location = new_run_dir(spark, "retention") + "/transactions"
-    tx = _tx(spark, data_dir)
-    tx.withColumn("tx_month", month_of(F.col("created_at"))).write.partitionBy("tx_month").parquet(location)
-    kept = new_run_dir(spark, "retention") + "/transactions"
-    sinks.expire_months(spark, location, before, kept)
-    return sinks.read_ledger(spark, kept)
+    """Store the ledger by month as a table, drop its months before ``before`` and return the rest."""
+    table = sinks.ledger_table(_tx(spark, data_dir), new_run_dir(spark, "retention") + "/transactions")
+    sinks.drop_months(spark, table, before)
+    return spark.table(table)
+
+
+def retire_months(spark: SparkSession, data_dir: str, before: str = "2026-07") -> DataFrame:
+    """Drop the months before ``before`` but keep their history, and score the remaining payments with it."""
+    run = new_run_dir(spark, "retirement")
+    table = sinks.ledger_table(_tx(spark, data_dir), run + "/transactions")
+    history = RT.retire_months(spark, table, before, run + "/history")
+    return RT.score_after(history, spark.table(table), _users(spark, data_dir))
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -318,6 +329,15 @@ def assign_serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.assign_serial_ids(_tx(spark, data_dir), _users(spark, data_dir))
 
 
+def repair_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register users and cards that are named but not stored, rewrite the tables and return the new ids."""
+    out = RF.repair_references(_tx(spark, data_dir), _users(spark, data_dir), load(spark, data_dir, "cards"))
+    run = new_run_dir(spark, "references")
+    for name in ("users", "cards", "transactions"):
+        out[name].write.parquet(f"{run}/{name}")
+    return out["report"]
+
+
 def update_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the profile changes and rewrite the users table (in a new folder); returns it."""
     updated = D.update_users(_users(spark, data_dir), load(spark, data_dir, "user_updates"))

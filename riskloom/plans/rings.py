@@ -15,10 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_CONFIG, ScoringConfig
+from riskloom.functions.scoring import ring_score
 from riskloom.operators.components import connected_components
-from riskloom.operators.links import attribute_uses, card_uses, star_edges, user_links
+from riskloom.operators.features import position
+from riskloom.operators.growth import ring_size_at, ring_thresholds
+from riskloom.operators.joining_links import joining_links
+from riskloom.operators.links import LEDGER_ATTRIBUTES, attribute_uses, card_uses, star_edges, user_links
 from riskloom.operators.skew import salted_join
 from riskloom.schemas import MONEY_SUM
+from riskloom.session import checkpoint_dir
 from riskloom.sources.tables import ledger
 
 
@@ -59,14 +64,74 @@ def rings_with_card_links(transactions: DataFrame, cards: DataFrame,
     return ring_members(transactions, cards, cfg).orderBy("ring_id", "user_id")
 
 
-def user_ring(transactions: DataFrame, users: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG,
-              user_ids: list[int] | None = None) -> DataFrame:
-    """Every account, or each of ``user_ids``, with its ring, or nulls when it belongs to none."""
-    accounts = users.select(F.col("id").alias("user_id")).distinct()
-    if user_ids is not None:
-        accounts = accounts.where(F.col("user_id").isin(user_ids))
-    return accounts.join(ring_members(transactions, None, cfg), "user_id", "left").select(
-        "user_id", "ring_id", "ring_size", "ring_volume")
+def user_ring(transactions: DataFrame, users: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every account with its ring, or nulls when it belongs to none."""
+    return _with_ring(users.select(F.col("id").alias("user_id")).distinct(), ring_members(transactions, None, cfg))
+
+
+def rings_of_users(transactions: DataFrame, user_ids: list[int], cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each of ``user_ids`` with its ring; unknown and unlinked ones get a row of nulls.
+
+    Only the rings of these users are built: see :func:`users_within_reach`.
+    """
+    asked = transactions.sparkSession.createDataFrame([(u,) for u in user_ids], "user_id long").distinct()
+    reached = users_within_reach(transactions, asked)
+    return _with_ring(asked, ring_members(transactions.join(reached, "user_id", "left_semi"), None, cfg))
+
+
+def _with_ring(accounts: DataFrame, members: DataFrame) -> DataFrame:
+    return accounts.join(members, "user_id", "left").select("user_id", "ring_id", "ring_size", "ring_volume")
+
+
+def users_within_reach(transactions: DataFrame, start: DataFrame) -> DataFrame:
+    """``user_id``: the users in ``start`` and all whom links connect with them.
+
+    Each round takes the devices and addresses of the users found last, leaves
+    out those looked up before, and finds who else paid from them, until nobody
+    new turns up.  A round reads the ledger's user, device and address columns
+    and keeps what it needs, so users in other rings never meet a shuffle.
+    """
+    checkpoint_dir(transactions.sparkSession)
+    uses = transactions.select("user_id", F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(column).alias("value")) for kind, column in LEDGER_ATTRIBUTES])).alias("use"))
+    uses = uses.select("user_id", "use.kind", "use.value").where("value is not null")
+    reached = frontier = start.select("user_id").distinct().checkpoint()
+    looked_up = None
+    while not frontier.isEmpty():
+        values = uses.join(frontier, "user_id", "left_semi").select("kind", "value").distinct()
+        if looked_up is not None:
+            values = values.join(looked_up, ["kind", "value"], "left_anti")
+        values = values.checkpoint()
+        looked_up = values if looked_up is None else looked_up.unionByName(values)
+        found = uses.join(values, ["kind", "value"], "left_semi").select("user_id").distinct()
+        frontier = found.join(reached, "user_id", "left_anti").checkpoint()
+        reached = reached.unionByName(frontier)
+    return reached
+
+
+def ring_growth_by_attribute(transactions: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The payments whose device or address joined two groups of users, with the ring they are in now.
+
+    One row per payment and kind of value: ``ring_id, kind, value,
+    transaction_id, created_at, seq, user_id, linked_user_id, ring_score``.
+    ``linked_user_id`` is the first user of the value; ``ring_score`` is that of
+    the joined group.  Later payments change nothing but ``ring_id``.
+    """
+    rows = ledger(transactions).withColumn("us", F.unix_micros("created_at"))
+    uses = attribute_uses(rows, pos=position("us", "seq", "id"))
+    hubs = uses.groupBy("kind", "value").agg(F.min(F.struct("first_pos", "user_id")).alias("h")).select(
+        "kind", "value", F.col("h.user_id").alias("hub"))
+    links = salted_join(uses, hubs, ["kind", "value"], salts=cfg.salt_buckets, salt_cols=["user_id"]).where("user_id != hub")
+    checkpoint_dir(transactions.sparkSession)
+    links = links.select("kind", "value", "user_id", "hub", F.col("first_pos").alias("t")).checkpoint()
+    groups = connected_components(links.select(F.col("user_id").alias("src"), F.col("hub").alias("dst")), cfg.salt_buckets)
+    thresholds = ring_thresholds(star_edges(uses, cfg.salt_buckets), cfg.ring_size_cap, cfg.salt_buckets)
+    joined = joining_links(links, cfg.salt_buckets).join(groups, "user_id").join(thresholds, "user_id")
+    return joined.select(
+        F.concat(F.lit("ring_"), F.col("component").cast("string")).alias("ring_id"), "kind", "value",
+        F.col("t.id").alias("transaction_id"), F.timestamp_micros("t.us").alias("created_at"), "t.seq", "user_id",
+        F.col("hub").alias("linked_user_id"),
+        ring_score(ring_size_at(F.col("thresholds"), F.col("t"), cfg.ring_size_cap), cfg).alias("ring_score"))
 
 
 def ring_summary(transactions: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -243,11 +243,13 @@ def test_monthly_ledger_is_idempotent_and_expires_whole_months(spark, odd_dir):
     assert stored.count() == distinct
     assert stored.where(F.col("tx_month") != F.date_format("created_at", "yyyy-MM")).count() == 0
     before = stored.where(F.col("tx_month") < "2026-07").count()
-    dropped = sinks.expire_months(spark, where, "2026-07", where + "_kept")
-    left = sinks.read_ledger(spark, where + "_kept")
+    table = sinks.ledger_table(stored, where + "_table")
+    dropped = sinks.drop_months(spark, table, "2026-07")
+    left = spark.table(table)
     assert dropped and all(m < "2026-07" for m in dropped)
     assert left.count() == distinct - before
     assert left.where(F.col("tx_month") < "2026-07").count() == 0
+    assert sinks.drop_months(spark, table, "2026-07") == []
 
 
 def test_load_dimensions_accounts_for_every_row(spark, odd_dir):

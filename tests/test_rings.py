@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import _us, model_rows, tx_frame, tx_row, users_frame
-from model import components, score_rows
+from model import UnionFind, components, score_rows
 from riskloom.operators.components import connected_components
 from riskloom.operators.links import user_links
 from riskloom.plans import rings as RG
@@ -76,3 +76,43 @@ def test_user_ring_gives_nulls_outside_rings(spark):
     users = users_frame(spark, {1: "USA", 2: "USA", 3: "USA", 4: "USA"})
     got = {r.user_id: r.ring_id for r in RG.user_ring(tx_frame(spark, rows), users).collect()}
     assert got == {1: "ring_1", 2: "ring_1", 3: None, 4: None}
+
+
+def replayed_growth(rows):
+    """Which payments join two groups, by a union-find over the payments in arrival order."""
+    groups, first, out = UnionFind(), {}, set()
+    for r in sorted(rows, key=lambda r: (r["us"], r["seq"])):
+        before = {}
+        for kind, column in (("device", "device_id"), ("ip", "ip_address")):
+            hub = first.setdefault((kind, r[column]), r["user_id"]) if r[column] is not None else r["user_id"]
+            if groups.find(hub) != groups.find(r["user_id"]):
+                before[kind] = hub
+        for kind, hub in before.items():
+            out.add((r["id"], r["us"], kind, r["user_id"], hub))
+        for hub in before.values():
+            groups.union(hub, r["user_id"])
+    return out
+
+
+@pytest.mark.parametrize("seed", [6, 7, 8])
+def test_ring_growth_equals_a_replay(spark, seed):
+    rows = random_ledger(seed, values=30)
+    rows += [tx_row(1000 + k, 100 + k % 9, timedelta(minutes=k), device=f"d{k % 4}", ip=f"i{k % 4}", seq=k) for k in range(40)]
+    tx = tx_frame(spark, rows + rows[:20])
+    got = RG.ring_growth_by_attribute(tx).collect()
+    assert {(r.transaction_id, _us(r.created_at), r.kind, r.user_id, r.linked_user_id) for r in got} == replayed_growth(model_rows(tx))
+    assert len(got) == len({(r.transaction_id, r.kind) for r in got})
+    rings = {r.user_id: r.ring_id for r in RG.detect_rings(tx).collect()}
+    scores = {r.transaction_id: r.ring_score for r in SC.ring_score(tx).collect()}
+    assert {r.ring_id for r in got} == set(rings.values())
+    assert all(r.ring_id == rings[r.user_id] and r.ring_score == scores[r.transaction_id] for r in got)
+
+
+def test_rings_of_some_users_read_nothing_else(spark):
+    tx = tx_frame(spark, random_ledger(9, values=60))
+    rings = {r.user_id: tuple(r) for r in RG.detect_rings(tx).select("user_id", "ring_id", "ring_size", "ring_volume").collect()}
+    asked = [*list(rings)[:2], max(rings) + 1000]
+    got = {r.user_id: tuple(r) for r in RG.rings_of_users(tx, asked + asked[:1]).collect()}
+    assert got == {u: rings.get(u, (u, None, None, None)) for u in asked}
+    reached = {r.user_id for r in RG.users_within_reach(tx, spark.createDataFrame([(asked[0],)], "user_id long")).collect()}
+    assert reached == {u for u, r in rings.items() if r[1] == rings[asked[0]][1]}
