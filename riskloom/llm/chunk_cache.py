@@ -30,7 +30,7 @@ class ChunkCache:
     """
 
     def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], lower_case: bool = False,
-                 max_chars: int = 14_000_000):
+                 max_chars: int = 8_000_000):
         self.encode_chunks, self.lower_case, self.max_chars = encode_chunks, lower_case, max_chars
         self._clear()
 
@@ -105,16 +105,16 @@ def library_cache(content: bytes) -> ChunkCache:
         for c in chunks:
             (words if simple(c) else others).append(c)
         ids: list[bytes] = []
-        for lo in range(0, len(words), 100_000):
-            part = words[lo:lo + 100_000]
+        for lo in range(0, len(words), 4000):
+            part = words[lo:lo + 4000]
             texts = [joint.join(part[k:k + 200]) for k in range(0, len(part), 200)]
             for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
                 found = np.array(x.ids, "<u4")
                 cuts, found = (4 * np.flatnonzero(found == mark)).tolist(), found.tobytes()
                 ids += [found[i:j] for i, j in zip([0, *(k + 4 for k in cuts)], [*cuts, len(found)])]
         known = dict(zip(words, ids))
-        for lo in range(0, len(others), 1000):
-            part = others[lo:lo + 1000]
+        for lo in range(0, len(others), 50):
+            part = others[lo:lo + 50]
             known.update(zip(part, (array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(part, add_special_tokens=False))))
         return list(map(known.__getitem__, chunks))
 
