@@ -23,12 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import stored
+from riskloom.llm.common import by_length, stored
 from riskloom.llm.local_components import LocalComponents
 from riskloom.operators.components import connected_components
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length one, with at least two components so that they have halves."""
+    if vectors.shape[1] == 1:
+        vectors = np.pad(vectors, ((0, 0), (0, 1)))
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -130,10 +133,12 @@ def near_duplicates(embeddings: DataFrame, similarity: float = 0.93, cell_rows:
     ``n_links`` counts the other vectors with a cosine of at least
     ``similarity``; ``component_id`` is the smallest vec_id within reach of
     links, and ``kept`` marks that vector.  Vectors without label or vec_id,
-    null or zero ones, ones with null or non-finite components, and ones of
-    another length than the most frequent link with nothing.  The codebooks are
-    fitted on at most ``sample_rows`` vectors; every vector is indexed and asked.
-    The grid grows with the table, to about ``cell_rows`` vectors per cell.
+    null, empty or zero ones and ones with null or non-finite components link
+    with nothing.  Different vectors under one vec_id count as that many
+    vectors, and their links add up.  Vectors of each length have an index of
+    their own, with codebooks fitted on at most ``sample_rows`` of them; every
+    vector is indexed and asked.  The grid grows with the table, to about
+    ``cell_rows`` vectors per cell.
     """
     spark = embeddings.sparkSession
     rows = embeddings.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
@@ -141,26 +146,23 @@ def near_duplicates(embeddings: DataFrame, similarity: float = 0.93, cell_rows:
     valid = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     # equal vectors are one node with a number of copies
     nodes = stored(valid.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
-    size = nodes.groupBy(F.size("vector").alias("size")).agg(F.sum("copies").alias("n")).orderBy(F.desc("n"), "size").first()
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                        F.col("vec_id").isNotNull().alias("kept"))
-    if size is None or size["size"] < 2:
-        return alone
-    nodes = nodes.where(F.size("vector") == size["size"])
-    codewords = max(8, math.isqrt(size["n"] // cell_rows))
-    sample = nodes.orderBy(F.xxhash64("node")).limit(sample_rows).select("vector").toPandas()["vector"]
-    index = fit_index(np.stack(sample.to_numpy()), similarity, codewords)
+    indexes = {}
+    for size, n in nodes.groupBy(F.size("vector")).agg(F.sum("copies")).collect():  # a row per length
+        sample = nodes.where(F.size("vector") == size).orderBy(F.xxhash64("node")).limit(sample_rows).select("vector").toPandas()
+        indexes[size] = fit_index(np.stack(sample["vector"].to_numpy()), similarity, max(8, math.isqrt(n // cell_rows)))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = _unit(np.stack(batch.column("vector").to_numpy(zero_copy_only=False)))
-            own, visited = index.cells(vectors), list(index.visits(vectors))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(own, pa.int64()), pa.array(visited, pa.list_(pa.int64()))],
-                [*batch.schema.names, "cell", "visits"])
-
-    dealt = nodes.select("label", "node", "copies", "vector").mapInArrow(
-        post, "label int, node long, copies long, vector array<double>, cell long, visits array<long>")
+            for size, vectors, at in by_length(batch.column("vector")):
+                index, vectors, part = indexes[size], _unit(vectors), batch.take(pa.array(at))
+                own, visited = index.cells(vectors), list(index.visits(vectors))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(own, pa.int64()), pa.array(visited, pa.list_(pa.int64()))],
+                    [*part.schema.names, "cell", "visits"])
+
+    # only vectors of one label and length can link
+    spaces = nodes.select(F.concat_ws(":", "label", F.size("vector")).alias("label"), "node", "copies", "vector")
+    dealt = spaces.mapInArrow(post, "label string, node long, copies long, vector array<double>, cell long, visits array<long>")
     dealt = stored(dealt, "indexed_vectors")
     sides = (dealt.select("label", "cell", F.lit(False).alias("asks"), "node", "copies", "vector")
              .unionByName(dealt.select("label", F.explode("visits").alias("cell"), F.lit(True).alias("asks"), "node", "copies", "vector")))

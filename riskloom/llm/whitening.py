@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import slices, stored
+from riskloom.llm.common import by_length, slices, stored
 
 
 def tridiagonal(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,14 +117,6 @@ def _summed(fitted: DataFrame, matrix_of: Callable[[np.ndarray, int], np.ndarray
     return {size: np.array(matrix) for size, matrix in out.items()}
 
 
-def by_length(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length of list in a column: the length, the lists as one array, and their rows."""
-    lengths = column.value_lengths().to_numpy(zero_copy_only=False)
-    for size in np.unique(lengths[lengths > 0]):
-        rows = np.flatnonzero(lengths == size)
-        yield int(size), column.take(pa.array(rows)).flatten().to_numpy().reshape(-1, size), rows
-
-
 def _steps(column: str, scale: int, offset: int) -> Column:
     """Entries as whole numbers of steps; those beyond 2**40 steps count as that."""
     bound = F.lit(float(2**40))

@@ -13,11 +13,11 @@ SCHEMA = "vec_id long, embedding array<float>, label int"
 def expected(rows, similarity=0.93):
     units = {}
     for i, v, label in rows:
-        if i is not None and v and label is not None and len(v) == 16 and None not in v:
+        if i is not None and v and label is not None and None not in v:
             x = np.array(v, np.float32).astype(float)
             if np.isfinite(x).all() and x.any():
                 units[i] = (label, x / np.linalg.norm(x))
-    links = {i: {j for j in units if j != i and units[j][0] == units[i][0] and units[i][1] @ units[j][1] >= similarity} for i in units}
+    links = {i: {j for j in units if j != i and units[j][0] == units[i][0] and len(units[i][1]) == len(units[j][1]) and units[i][1] @ units[j][1] >= similarity} for i in units}
     root = {i: i for i, _, _ in rows}
     for _ in rows:
         for i, near in links.items():
@@ -33,6 +33,7 @@ def rows():
         centre = rng.normal(size=16)
         out += [(centre + rng.normal(size=16) * scale).tolist() for scale in (0, 0.05, 0.2, 0.3, 0.35, 0.4)]
     out += [out[0]] * 40 + [[0.0] * 16, [float("nan")] * 16, [float("inf")] + [1.0] * 15, [None] + [1.0] * 15, None, [], [1.0, 2.0]]
+    out += [(rng.normal(size=size)).tolist() for size in (1, 2, 3) for _ in range(30)]
     return [(i, v, None if i % 50 == 49 else i // 6 % 2) for i, v in enumerate(out)]
 
 
