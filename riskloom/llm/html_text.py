@@ -1,7 +1,7 @@
 """Main text of web pages by agreement among the pages of a host.
 
 Each page scores its containers and names the one that holds its article, as a
-path of tags and classes without numbers.  The votes of all pages of a host
+path of tags and classes without numbers, kept as a hash.  The votes of all pages of a host
 elect one path, and every page is extracted again with the path of its host.  A
 page without that path, or without a host, uses its own best container.
 """
@@ -15,6 +15,7 @@ from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*+)([^>\"']*+(?:(?:\"[^\"]*+\"|'[^']*+')[^>\"']*+)*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>", re.S)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: elements whose content is not markup, up to their own end tag
-RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "math", "object"}
+RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "annotation", "annotation-xml", "object"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
              "footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section summary table tbody td "
@@ -38,13 +39,19 @@ ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
         "th": {"td", "th"}, "option": {"option"}}
 UNWANTED_TAGS = {"aside", "button", "dialog", "footer", "menu", "nav", "select"}
 #: names of places around an article; a wrapper of the whole page may bear them too
-SIDE_PLACES = re.compile(
-    r"(?:^|[\s_-])(?:banner|promo\w*|sidebar|menu|nav|navbar|navigation|breadcrumbs?|masthead|footer|toolbar|pagination|pager)"
-    r"(?:$|[\s_-])|(?:^|\s)widget(?:$|[\s_-])|^(?:site-|page-)?header$", re.I)
+SIDE_PLACES = set("banner breadcrumb breadcrumbs complementary contentinfo footer masthead menu menus nav navbar navigation "
+                  "pager pagination promo promos promotion sidebar toolbar widget widgets".split())
 #: names of texts beside an article, which can be longer than the article
-SIDE_TEXTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|cookies?|consent|notice|newsletter|subscribe|popup|modal|share|sharing|social"
-    r"|related|recommended|comments?|disqus|replies|respond)(?:$|[\s_-])", re.I)
+SIDE_TEXTS = set("ad ads adsbygoogle advert advertisement advertising adverts alert alerts comment comments consent cookie cookies "
+                 "disqus modal newsletter notice notices popup recommended related replies respond share sharing social sponsor "
+                 "sponsored sponsors subscribe subscription".split())
+#: words that join a side part's name without changing what it is: related-posts, share-buttons, main-nav
+FILLERS = set("area articles bar block bottom box button buttons container content count footer form global group header horizontal "
+              "icon icons info inner item items left links list main media message mobile networks outer overlay page panel "
+              "policy posts primary region right row secondary section signup site slot social stories thread top unit vertical "
+              "warning wrap wrapper".split())
+#: elements that bear generated ids, such as a heading's own words
+NAMED_BY_TEXT = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "section", "li", "dt", "dd", "tr", "td", "th", "figure", "a", "span"}
 #: names that tell what an element has or lacks, not what it is: has-sidebar, page-with-menu, no-comments
 TRAITS = re.compile(r"(?<!\S)(?:\S*[_-])?(?:has|no|with|without)[_-]\S*", re.I)
 
@@ -77,9 +84,21 @@ class Block:
 
 @lru_cache(10_000)
 def _side(name: str) -> str:
-    """What kind of side part a class, id or role names, if any."""
-    name = TRAITS.sub("", name).strip()
-    return "text" if SIDE_TEXTS.search(name) else "place" if SIDE_PLACES.search(name) else ""
+    """What kind of side part a class, id or role names, if any.
+
+    One of its names has to consist of words for side parts and fillers alone:
+    related-posts is such a part, related-work is not.
+    """
+    found = ""
+    for one in TRAITS.sub("", name).split():
+        words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", one).lower()))
+        if one in ("header", "site-header", "page-header"):
+            found = found or "place"
+        elif words <= SIDE_TEXTS | SIDE_PLACES | FILLERS:
+            if words & SIDE_TEXTS:
+                return "text"
+            found = "place" if words & SIDE_PLACES else found
+    return found
 
 
 def _open(tag: str, attributes: str, parent: Element) -> Element:
@@ -87,7 +106,8 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
     unwanted = parent.unwanted or tag in UNWANTED_TAGS
     side = ""
     if not unwanted and tag not in ("body", "html"):
-        side = max(map(_side, names.values()), default="") or ("place" if tag == "form" else "")
+        judged = [v for k, v in names.items() if k != "id" or tag not in NAMED_BY_TEXT]
+        side = max(map(_side, judged), default="") or ("place" if tag == "form" else "")
         if tag == "header":  # the page's own header; an article's header holds its title
             above = parent
             while above.parent and above.tag not in ("article", "main"):
@@ -97,7 +117,7 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
     if tag in CONTAINERS and tag != "body":
         first = (names.get("class") or "").split()[:1]
         step = ".".join([tag, *(re.sub(r"\d+", "#", x) for x in first)])
-        path = "/".join([*path.split("/")[-7:], step])  # the nearest containers tell enough
+        path = xxhash.xxh3_128_hexdigest(f"{path}/{step}")  # of one length at any depth
     return Element(tag, path, parent, unwanted, side)
 
 

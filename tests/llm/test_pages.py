@@ -37,6 +37,15 @@ def test_wrappers_named_like_side_parts_keep_the_article():
         assert extract(f"<body><nav>Menu</nav>{page}<footer>Site</footer></body>") == text, page
 
 
+def test_article_parts_with_telling_names_stay():
+    inside = ["<h2 id=related-work>Related work</h2>", "<h2 id=menu>The menu</h2>", "<section id=social-impact><p>Impact</p></section>",
+              "<div class=share-price-table><p>Shares</p></div>", "<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math></p>"]
+    beside = ["<div class=adsbygoogle>Buy</div>", "<div class='alert alert-info'>Mind this</div>", "<div class=relatedPosts>More</div>",
+              "<ul class=share-buttons><li>Share</ul>", "<div id=comments>First!</div>", "<div role=alert>Old browser</div>"]
+    page = "<body><article><h1>Title</h1><p>Text of the article.</p>" + "".join(map("".join, zip(inside, beside))) + beside[-1] + "</article></body>"
+    assert extract(page) == "Title\n\nText of the article.\n\nRelated work\n\nThe menu\n\nImpact\n\nShares\n\nSo x=2"
+
+
 def test_parts_of_an_article_stay_together():
     intro, story = "How it all began. " * 6, "How it went on. " * 4
     for head in ("<h1>Title</h1>", "<h2>Title</h2>"):
