@@ -19,6 +19,8 @@ from riskloom.operators import links as LK
 from riskloom.operators import quality as Q
 from riskloom.operators import references as RF
 from riskloom.plans import backfill as BF
+from riskloom.plans import corrections as CR
+from riskloom.plans import investigations as IV
 from riskloom.plans import reports as R
 from riskloom.plans import retirement as RT
 from riskloom.plans import reviews as RV
@@ -31,7 +33,7 @@ from riskloom.streaming import ingest as SI
 from riskloom.streaming import rings as SR
 from riskloom.streaming import scoring as ST
 from riskloom.sources import sinks
-from riskloom.sources.tables import load, read_table, table_location
+from riskloom.sources.tables import ledger, load, read_table, table_location
 
 FEED_CARRY = ("merchant", "device_id", "ip_address")
 
@@ -211,8 +213,11 @@ def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.score_breakdown(_feed(spark, data_dir))
 
 
-def latest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.latest_feed(_feed(spark, data_dir))
+def latest_feed(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """The events of the ``n`` latest payments; only these are scored."""
+    tx, users = _tx(spark, data_dir), _users(spark, data_dir)
+    latest = ledger(R.latest(tx.select("id", "created_at", "seq", "user_id").distinct(), n))
+    return R.latest_feed(R.feed_payload(SC.scored_selection(tx, users, latest, carry=FEED_CARRY), users), n)
 
 
 def _stored_scores(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -250,6 +255,19 @@ def score_lookups_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return RV.lookups_by_time(load(spark, data_dir, "score_lookups"), load(spark, data_dir, "score_commits"), scores)
 
 
+def fill_score_gaps(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Find payments whose score was never stored and add their scores as of arrival."""
+    scores = ST.read_output(spark, _scored_stream(spark, data_dir), "scores")
+    return CR.fill_score_gaps(scores, load(spark, data_dir, "score_commits"), _users(spark, data_dir),
+                              location or new_run_dir(spark, "score_gaps"))
+
+
+def trace_to_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From each member of a ring with flagged payments to the nearest flagged user."""
+    tx = _tx(spark, data_dir)
+    return IV.trace_to_flagged(tx, SC.flagged_transactions(tx, _users(spark, data_dir)).select("user_id"))
+
+
 # Ledger housekeeping and quality
 
 def read_ledger_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,6 +374,12 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return out["report"]
 
 
+def erase_and_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Carry out the erasure requests and bring rings and rollup up to date; returns how rings changed."""
+    tables = [load(spark, data_dir, name) for name in ("erasure_requests", "users", "cards", "devices", "transactions")]
+    return CR.erase_and_refresh(*tables, location or new_run_dir(spark, "erase_and_refresh"))
+
+
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     out = D.load_dimensions(_users(spark, data_dir), load(spark, data_dir, "cards"), load(spark, data_dir, "devices"))
     run = new_run_dir(spark, "dimensions")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.numbering import number_rows
 from riskloom.operators.quality import error_list, rule_violations
 from riskloom.session import checkpoint_dir
 
@@ -78,25 +79,14 @@ def insert_if_absent(new: DataFrame, keys: list[str], order: list[str], existing
 def assign_serial_ids(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Number accounts that pay but are missing from ``users`` after the largest existing id.
 
-    Accounts are ordered by first payment time, then old id.  The numbering
-    needs no global window: accounts are grouped by day of first payment,
-    each day's offset comes from the small per-day count table, and the rank
-    within a day is a window partitioned by that day.
+    Accounts are ordered by first payment time, then old id.
     """
     known = users.select(F.col("id").alias("user_id"))
-    fresh = (transactions.join(known, "user_id", "left_anti")
-             .groupBy("user_id").agg(F.min("created_at").alias("first_at"))
-             .withColumn("day", F.to_date("first_at")))
+    # grouped first, so that a busy account reaches the join as one row
+    fresh = transactions.groupBy("user_id").agg(F.min("created_at").alias("first_at")).join(known, "user_id", "left_anti")
     top = users.agg(F.max("id").alias("m")).first()["m"] or 0
-    per_day = fresh.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
-    offsets = per_day.select("day", F.coalesce(
-        F.sum("n").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("offset"))
-    ranked = fresh.withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy("first_at", "user_id")))
-    return ranked.join(F.broadcast(offsets), "day").select(
-        F.col("user_id").alias("old_user_id"),
-        (F.lit(top) + F.col("offset") + F.col("rank")).cast("long").alias("new_id"),
-        "first_at")
+    numbered = number_rows(fresh, [F.col("first_at"), F.col("user_id")], top + 1, "new_id")
+    return numbered.select(F.col("user_id").alias("old_user_id"), "new_id", "first_at")
 
 
 def update_users(users: DataFrame, updates: DataFrame) -> DataFrame:

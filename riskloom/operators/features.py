@@ -46,13 +46,13 @@ def position(*cols: str) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
-def bucketed_rows(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
-    """Rows partitioned by (user_id, bucket), with context copies for the trailing windows.
+def bucketed_rows(events: DataFrame, cfg: ScoringConfig, context: bool = True) -> DataFrame:
+    """Rows partitioned by (user_id, bucket), by default with context copies for the trailing windows.
 
     Duplicated deliveries, which agree on ``(id, us)``, are kept once.
     """
     bucket = floor_div(F.col("us"), cfg.bucket_us)
-    last = floor_div(F.col("us") + F.lit(cfg.longest_window_us), cfg.bucket_us)
+    last = floor_div(F.col("us") + F.lit(cfg.longest_window_us), cfg.bucket_us) if context else bucket
     rows = (events
             .withColumn("bucket", bucket)
             .withColumn("pbucket", F.explode(F.sequence(bucket, last)))
@@ -61,6 +61,16 @@ def bucketed_rows(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
             .dropDuplicates(["user_id", "pbucket", "id", "us"]))
 
 
+def running_totals(rows: DataFrame) -> DataFrame:
+    """In-bucket running count, sum and sum of squares of the rows before each scored row."""
+    before = Window.partitionBy(*PART).orderBy("us", "tie", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    own, zero = rows.where(~F.col("is_ctx")), F.lit(0)
+    return own.withColumns({
+        "n_in": F.count(F.lit(1)).over(before),
+        "s_in": F.coalesce(F.sum("amount").over(before), zero),
+        "q_in": F.coalesce(F.sum(F.col("amount") * F.col("amount")).over(before), zero)})
+
+
 def trailing_activity(rows: DataFrame, cfg: ScoringConfig) -> DataFrame:
     """Trailing counts and sums plus in-bucket running totals, for scored rows only."""
     ordered = Window.partitionBy(*PART).orderBy("us", "tie", "seq")
@@ -116,7 +126,8 @@ def bucket_offsets(rows: DataFrame) -> DataFrame:
 FIRST_USE_KINDS = (("country", "country"), ("category", "merchant_category"))
 
 
-def first_use_positions(rows: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+def first_use_positions(rows: DataFrame, seen: DataFrame | None = None,
+                        kinds: tuple[tuple[str, str], ...] = FIRST_USE_KINDS) -> DataFrame:
     """Per (user, bucket): positions of rows that are the user's first with their country or category.
 
     Countries and categories are stacked into one (kind, value) column so a
@@ -127,7 +138,7 @@ def first_use_positions(rows: DataFrame, seen: DataFrame | None = None) -> DataF
     """
     own = rows.where(~F.col("is_ctx"))
     stacked = own.select("user_id", "pbucket", "us", "seq", F.explode(F.array(*[
-        F.struct(F.lit(kind).alias("kind"), F.col(column).alias("value")) for kind, column in FIRST_USE_KINDS
+        F.struct(F.lit(kind).alias("kind"), F.col(column).alias("value")) for kind, column in kinds
     ])).alias("kv")).select("user_id", "pbucket", "us", "seq", "kv.kind", "kv.value")
     firsts = stacked.groupBy("user_id", "pbucket", "kind", "value").agg(
         F.min(position("us", "seq")).alias("p"))
@@ -137,7 +148,7 @@ def first_use_positions(rows: DataFrame, seen: DataFrame | None = None) -> DataF
     firsts = firsts.withColumn("g", overall).where(F.col("p") == F.col("g"))
     return firsts.groupBy(*PART).agg(*[
         F.collect_list(F.when(F.col("kind") == kind, F.col("p"))).alias(f"first_{column}_pos")
-        for kind, column in FIRST_USE_KINDS])
+        for kind, column in kinds])
 
 
 def seen_values(history: DataFrame) -> DataFrame:
@@ -147,8 +158,13 @@ def seen_values(history: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).distinct()
 
 
+#: What :func:`arrival_features` can compute.
+PARTS = frozenset({"windows", "totals", "country", "category"})
+
+
 def arrival_features(events: DataFrame, cfg: ScoringConfig, user_level: DataFrame | None = None,
-                     history: DataFrame | None = None, seen: DataFrame | None = None) -> DataFrame:
+                     history: DataFrame | None = None, seen: DataFrame | None = None,
+                     parts: frozenset[str] | set[str] = PARTS) -> DataFrame:
     """Features of every scored row as of its arrival.
 
     ``history`` optionally holds per-user totals of stored rows that arrived
@@ -161,47 +177,48 @@ def arrival_features(events: DataFrame, cfg: ScoringConfig, user_level: DataFram
     Returned columns: the input columns, the trailing ``cnt_*`` and ``sum_*``,
     ``prior_count, prior_sum, prior_sumsq, prior_mean, prior_stddev, count_h,
     first_us, first_country, first_category`` and the ``user_level`` columns.
+    Each of ``parts`` reads and shuffles the ledger for itself; the columns of
+    parts left out are null.
     """
-    rows = bucketed_rows(events, cfg)
-    activity = trailing_activity(rows, cfg)
-    ctx = bucket_offsets(rows).join(first_use_positions(rows, seen), PART, "left")
-    user_cols: list[str] = []
-    if history is not None:
-        ctx = ctx.join(history, "user_id", "left")
-    if user_level is not None:
-        user_cols = [c for c in user_level.columns if c != "user_id"]
-        ctx = ctx.join(user_level, "user_id", "left")
-    out = activity.join(ctx, PART, "left")
+    rows = bucketed_rows(events, cfg, context="windows" in parts)
+    kinds = tuple(k for k in FIRST_USE_KINDS if k[0] in parts)
+    per_bucket = []
+    if "totals" in parts:
+        per_bucket.append(bucket_offsets(rows))
+    if kinds:
+        per_bucket.append(first_use_positions(rows, seen, kinds))
+    if "windows" in parts:
+        out = trailing_activity(rows, cfg)
+    else:
+        out = running_totals(rows) if "totals" in parts else rows.where(~F.col("is_ctx"))
+    user_cols = [c for c in user_level.columns if c != "user_id"] if user_level is not None else []
+    if per_bucket:
+        ctx = per_bucket[0] if len(per_bucket) == 1 else per_bucket[0].join(per_bucket[1], PART, "left")
+        for per_user in (history, user_level):
+            if per_user is not None:
+                ctx = ctx.join(per_user, "user_id", "left")
+        out = out.join(ctx, PART, "left")
 
-    zero = F.lit(0)
-    h_n = F.coalesce(F.col("h_n"), zero) if history is not None else zero
-    h_s = F.coalesce(F.col("h_sum"), zero) if history is not None else zero
-    h_q = F.coalesce(F.col("h_sumsq"), zero) if history is not None else zero
-    n = (h_n + F.col("n_before") + F.col("n_in")).cast("long")
-    s = (h_s + F.col("s_before") + F.col("s_in")).cast("decimal(38,2)")
-    q = (h_q + F.col("q_before") + F.col("q_in")).cast("decimal(38,4)")
-    first_us = F.col("first_us")
-    if history is not None:
-        first_us = F.least(F.col("h_first_us"), first_us)
     here = position("us", "seq")
-    out = out.withColumns({
-        "prior_count": n,
-        "prior_sum": s,
-        "prior_sumsq": q,
-        "count_h": n + 1,
-        "first_us": first_us,
-        "first_country": F.coalesce(F.array_contains(F.col("first_country_pos"), here), F.lit(False)),
-        "first_category": F.coalesce(F.array_contains(F.col("first_merchant_category_pos"), here), F.lit(False)),
-    })
-    out = out.withColumns({
-        "prior_mean": F.when(F.col("prior_count") > 0,
-                             F.col("prior_sum").cast("double") / F.col("prior_count")),
-        "prior_stddev": sample_stddev(F.col("prior_count"), F.col("prior_sum"), F.col("prior_sumsq")),
-    })
-    keep = list(events.columns) + [f"cnt_{w}" for w in cfg.window_widths] + [f"sum_{w}" for w in cfg.window_widths]
-    keep += ["prior_count", "prior_sum", "prior_sumsq", "prior_mean", "prior_stddev", "count_h", "first_us",
-             "first_country", "first_category"] + user_cols
-    return out.select(*keep)
+    out = out.withColumns({f"first_{kind}": F.coalesce(F.array_contains(F.col(f"first_{column}_pos"), here), F.lit(False))
+                           for kind, column in kinds})
+    if "totals" in parts:
+        zero = F.lit(0)
+        h_n, h_s, h_q = (F.coalesce(F.col(c), zero) if history is not None else zero for c in ("h_n", "h_sum", "h_sumsq"))
+        n = (h_n + F.col("n_before") + F.col("n_in")).cast("long")
+        s = (h_s + F.col("s_before") + F.col("s_in")).cast("decimal(38,2)")
+        q = (h_q + F.col("q_before") + F.col("q_in")).cast("decimal(38,4)")
+        first_us = F.col("first_us") if history is None else F.least(F.col("h_first_us"), F.col("first_us"))
+        out = out.withColumns({"prior_count": n, "prior_sum": s, "prior_sumsq": q, "count_h": n + 1, "first_us": first_us})
+        out = out.withColumns({
+            "prior_mean": F.when(F.col("prior_count") > 0, F.col("prior_sum").cast("double") / F.col("prior_count")),
+            "prior_stddev": sample_stddev(F.col("prior_count"), F.col("prior_sum"), F.col("prior_sumsq")),
+        })
+    types = {"prior_count": "long", "prior_sum": "decimal(38,2)", "prior_sumsq": "decimal(38,4)", "prior_mean": "double",
+             "prior_stddev": "double", "count_h": "long", "first_us": "long", "first_country": "boolean", "first_category": "boolean"}
+    types = {f"cnt_{w}": "long" for w in cfg.window_widths} | {f"sum_{w}": "decimal(22,2)" for w in cfg.window_widths} | types
+    out = out.withColumns({c: F.lit(None).cast(t) for c, t in types.items() if c not in out.columns})
+    return out.select(*events.columns, *types, *user_cols)
 
 
 def sample_stddev(n: Column, s: Column, q: Column) -> Column:

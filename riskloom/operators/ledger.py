@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.features import floor_div
+from riskloom.operators.skew import salted_join
 from riskloom.sources.tables import month_of
 
 # Number of arrival ranges a user's history is cut into for running maxima.
@@ -67,5 +68,5 @@ def time_range(transactions: DataFrame, start, end, user_id: int | None = None)
 def enrich_with_user(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Each payment, repeats included, with the payer's home country and name (null if unknown)."""
     payers = users.select(F.col("id").alias("user_id"), "home_country", F.col("name").alias("user_name"))
-    return transactions.join(payers, "user_id", "left").select(
+    return salted_join(transactions, payers, ["user_id"], "left", salt_cols=["id"]).select(
         F.col("id").alias("transaction_id"), "created_at", "seq", "user_id", "home_country", "user_name")

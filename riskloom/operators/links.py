@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.pairs import pairs_within
 from riskloom.operators.skew import salted_join
+from riskloom.session import checkpoint_dir
 
 # Attribute kinds of the ledger that link users: (kind label, column).
 LEDGER_ATTRIBUTES = (("device", "device_id"), ("ip", "ip_address"))
@@ -52,12 +54,9 @@ def card_uses(cards: DataFrame) -> DataFrame:
 
 def ordered_pairs(uses: DataFrame) -> DataFrame:
     """All ordered pairs of different users sharing a value, each pair once."""
-    a = uses.select("kind", "value", F.col("user_id").alias("user_a")).distinct()
-    b = a.select("kind", "value", F.col("user_a").alias("user_b"))
-    return (a.join(b, ["kind", "value"])
-            .where(F.col("user_a") != F.col("user_b"))
-            .select("user_a", "user_b")
-            .distinct())
+    holders = uses.select("kind", "value", "user_id").distinct()
+    return pairs_within(holders, ["kind", "value"], "user_id").select(
+        F.col("user_id_a").alias("user_a"), F.col("user_id_b").alias("user_b")).distinct()
 
 
 def shared_device_links(transactions: DataFrame) -> DataFrame:
@@ -113,3 +112,29 @@ def shared_attribute_report(ledger_rows: DataFrame) -> DataFrame:
         F.max("created_at").alias("last_at"),
     )
     return report.where(F.col("users") >= 2)
+
+
+def users_within_reach(transactions: DataFrame, start: DataFrame) -> DataFrame:
+    """``user_id``: the users in ``start`` and all whom links connect with them.
+
+    Each round takes the devices and addresses of the users found last, leaves
+    out those looked up before, and finds who else paid from them, until nobody
+    new turns up.  A round reads the ledger's user, device and address columns
+    and keeps what it needs, so users in other rings never meet a shuffle.
+    """
+    checkpoint_dir(transactions.sparkSession)
+    uses = transactions.select("user_id", F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(column).alias("value")) for kind, column in LEDGER_ATTRIBUTES])).alias("use"))
+    uses = uses.select("user_id", "use.kind", "use.value").where("value is not null")
+    reached = frontier = start.select("user_id").distinct().checkpoint()
+    looked_up = None
+    while not frontier.isEmpty():
+        values = uses.join(frontier, "user_id", "left_semi").select("kind", "value").distinct()
+        if looked_up is not None:
+            values = values.join(looked_up, ["kind", "value"], "left_anti")
+        values = values.checkpoint()
+        looked_up = values if looked_up is None else looked_up.unionByName(values)
+        found = uses.join(values, ["kind", "value"], "left_semi").select("user_id").distinct()
+        frontier = found.join(reached, "user_id", "left_anti").checkpoint()
+        reached = reached.unionByName(frontier)
+    return reached

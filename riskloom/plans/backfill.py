@@ -27,12 +27,12 @@ def accepted_ledger(transactions: DataFrame, users: DataFrame, cards: DataFrame,
                     devices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct ledger rows that pass validation and resolve every reference, and the rejects with reasons."""
     rows = ledger(transactions.select(*sinks.LEDGER_COLUMNS))
-    checked = Q.validate_rows(rows)
-    valid, invalid = Q.split_valid(checked)
-    clean = Q.without_orphans(valid, users, cards, devices)
-    orphans = valid.join(clean.select("id", "created_at"), ["id", "created_at"], "left_anti").withColumns({
-        "errors": F.array(F.lit("unknown_reference")), "error_count": F.lit(1), "accepted": F.lit(False)})
-    return clean, invalid.unionByName(orphans)
+    checked = Q.with_reference_check(Q.validate_rows(rows), users, cards, devices)
+    fine = F.col("accepted") & F.col("resolved")
+    rejected = checked.where(~fine).withColumn(
+        "errors", F.when(F.col("accepted"), F.array(F.lit("unknown_reference"))).otherwise(F.col("errors")))
+    return checked.where(fine).select(*rows.columns), rejected.withColumns(
+        {"error_count": F.size("errors"), "accepted": F.lit(False)}).drop("resolved")
 
 
 def backfill_ledger(transactions: DataFrame, users: DataFrame, cards: DataFrame, devices: DataFrame,

@@ -16,6 +16,7 @@ from riskloom.config import DEFAULT_CONFIG, ScoringConfig
 from riskloom.functions import payload as J
 from riskloom.functions import scoring as S
 from riskloom.functions.ids import hex_key, well_formed_ref
+from riskloom.operators.skew import salted_join
 from riskloom.plans.scoring import SCORE_COLUMNS
 from riskloom.schemas import MONEY_SUM, SCORE
 from riskloom.sources.tables import ledger
@@ -125,7 +126,7 @@ def heatmap_matrix(heatmap: DataFrame, categories: list[str], measure: str = "tr
 def feed_payload(scored: DataFrame, users: DataFrame) -> DataFrame:
     """The JSON event of every scored payment; ``scored`` must carry merchant, device and address."""
     names = users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"))
-    rows = scored.join(names, "user_id", "left")
+    rows = salted_join(scored, names, ["user_id"], "left", salt_cols=["id"])
     cols = {name: F.col(name) for name in J.FEED_FIELDS if name not in ("transaction_id",)}
     cols["transaction_id"] = F.col("id")
     return rows.select(F.col("id").alias("transaction_id"), "created_at", "seq",
@@ -149,10 +150,14 @@ def score_breakdown(payloads: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) ->
     )
 
 
+def latest(rows: DataFrame, n: int) -> DataFrame:
+    """The ``n`` latest rows in arrival order, newest first (a top-k, not a full sort)."""
+    return rows.orderBy(F.col("created_at").desc(), F.col("seq").desc()).limit(n)
+
+
 def latest_feed(feed: DataFrame, n: int = 50) -> DataFrame:
-    """The ``n`` most recent events in arrival order, newest first (a top-k, not a full sort)."""
-    return feed.orderBy(F.col("created_at").desc(), F.col("seq").desc()).limit(n).select(
-        "transaction_id", "created_at", "seq", "payload")
+    """The ``n`` most recent events in arrival order, newest first."""
+    return latest(feed, n).select("transaction_id", "created_at", "seq", "payload")
 
 
 def stored_scores(scored: DataFrame, computed_at=None) -> DataFrame:

@@ -20,7 +20,8 @@ from riskloom.operators.components import connected_components
 from riskloom.operators.features import position
 from riskloom.operators.growth import ring_size_at, ring_thresholds
 from riskloom.operators.joining_links import joining_links
-from riskloom.operators.links import LEDGER_ATTRIBUTES, attribute_uses, card_uses, star_edges, user_links
+from riskloom.operators.links import attribute_uses, card_uses, star_edges, user_links, users_within_reach
+from riskloom.operators.pairs import pairs_within
 from riskloom.operators.skew import salted_join
 from riskloom.schemas import MONEY_SUM
 from riskloom.session import checkpoint_dir
@@ -83,32 +84,6 @@ def _with_ring(accounts: DataFrame, members: DataFrame) -> DataFrame:
     return accounts.join(members, "user_id", "left").select("user_id", "ring_id", "ring_size", "ring_volume")
 
 
-def users_within_reach(transactions: DataFrame, start: DataFrame) -> DataFrame:
-    """``user_id``: the users in ``start`` and all whom links connect with them.
-
-    Each round takes the devices and addresses of the users found last, leaves
-    out those looked up before, and finds who else paid from them, until nobody
-    new turns up.  A round reads the ledger's user, device and address columns
-    and keeps what it needs, so users in other rings never meet a shuffle.
-    """
-    checkpoint_dir(transactions.sparkSession)
-    uses = transactions.select("user_id", F.explode(F.array(*[
-        F.struct(F.lit(kind).alias("kind"), F.col(column).alias("value")) for kind, column in LEDGER_ATTRIBUTES])).alias("use"))
-    uses = uses.select("user_id", "use.kind", "use.value").where("value is not null")
-    reached = frontier = start.select("user_id").distinct().checkpoint()
-    looked_up = None
-    while not frontier.isEmpty():
-        values = uses.join(frontier, "user_id", "left_semi").select("kind", "value").distinct()
-        if looked_up is not None:
-            values = values.join(looked_up, ["kind", "value"], "left_anti")
-        values = values.checkpoint()
-        looked_up = values if looked_up is None else looked_up.unionByName(values)
-        found = uses.join(values, ["kind", "value"], "left_semi").select("user_id").distinct()
-        frontier = found.join(reached, "user_id", "left_anti").checkpoint()
-        reached = reached.unionByName(frontier)
-    return reached
-
-
 def ring_growth_by_attribute(transactions: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """The payments whose device or address joined two groups of users, with the ring they are in now.
 
@@ -151,9 +126,8 @@ def ring_member_pairs(transactions: DataFrame, max_ring_size: int | None = None,
     members = ring_members(transactions, None, cfg)
     if max_ring_size is not None:
         members = members.where(F.col("ring_size") <= max_ring_size)
-    a = members.select("ring_id", F.col("user_id").alias("user_a"))
-    b = members.select("ring_id", F.col("user_id").alias("user_b"))
-    pairs = a.join(b, "ring_id").where(F.col("user_a") < F.col("user_b"))
+    pairs = pairs_within(members, ["ring_id"], "user_id").select(
+        "ring_id", F.col("user_id_a").alias("user_a"), F.col("user_id_b").alias("user_b")).where("user_a < user_b")
     links = user_links(transactions).where(F.col("user_a") < F.col("user_b")).withColumn(
         "directly_linked", F.lit(True))
     return pairs.join(links, ["user_a", "user_b"], "left").select(
@@ -163,7 +137,7 @@ def ring_member_pairs(transactions: DataFrame, max_ring_size: int | None = None,
 def ring_transactions(transactions: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every distinct payment of a ring member, tagged with its ring."""
     members = ring_members(transactions, None, cfg).select("user_id", "ring_id")
-    rows = ledger(transactions)
-    return rows.join(members, "user_id").select(
+    rows = salted_join(ledger(transactions), members, ["user_id"], salts=cfg.salt_buckets, salt_cols=["id"])
+    return rows.select(
         F.col("id").alias("transaction_id"), "created_at", "user_id", "ring_id", "amount",
         "device_id", "ip_address")

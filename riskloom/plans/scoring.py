@@ -22,7 +22,8 @@ from riskloom.operators.features import (arrival_features, bucketed_rows, positi
                                          snapshot_features, trailing_activity)
 from riskloom.sources.tables import ledger
 from riskloom.operators.growth import ring_size_at, ring_thresholds
-from riskloom.operators.links import attribute_uses, star_edges
+from riskloom.operators.links import attribute_uses, star_edges, users_within_reach
+from riskloom.operators.skew import salted_join
 
 
 def arrival_events(transactions: DataFrame, tie: int | Column = 0, scored: bool | Column = True,
@@ -117,15 +118,16 @@ def rolling_activity(transactions: DataFrame, cfg: ScoringConfig = DEFAULT_CONFI
     return act.select(*out)
 
 
-def _features(transactions: DataFrame, users: DataFrame | None, cfg: ScoringConfig) -> DataFrame:
+def _features(transactions: DataFrame, users: DataFrame | None, cfg: ScoringConfig, *parts: str) -> DataFrame:
+    """Scores of single factors; ``parts`` names the features they need."""
     user_level = homes(users) if users is not None else None
-    f = arrival_features(arrival_events(transactions), cfg, user_level)
+    f = arrival_features(arrival_events(transactions), cfg, user_level, parts=set(parts))
     return add_scores(f, cfg, with_ring=False, with_home=users is not None)
 
 
 def amount_baseline(transactions: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per payment: count, sum, mean and sample standard deviation of the user's earlier amounts."""
-    f = arrival_features(arrival_events(transactions), cfg)
+    f = arrival_features(arrival_events(transactions), cfg, parts={"totals"})
     return f.select(F.col("id").alias("transaction_id"), "created_at",
                     F.col("prior_count"), F.col("prior_sum").cast("decimal(22,2)").alias("prior_sum"),
                     "prior_mean", "prior_stddev")
@@ -133,43 +135,58 @@ def amount_baseline(transactions: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG
 
 def daily_rate(transactions: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per payment: the user's payments per day since their first, with a one-day floor."""
-    f = _features(transactions, None, cfg)
+    f = _features(transactions, None, cfg, "totals")
     return f.select(F.col("id").alias("transaction_id"), "created_at",
                     F.timestamp_micros("first_us").alias("first_at"), "daily_rate")
 
 
 def novel_country(transactions: DataFrame, users: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    f = _features(transactions, users, cfg)
+    f = _features(transactions, users, cfg, "country")
     return f.select(F.col("id").alias("transaction_id"), "created_at", "new_country")
 
 
 def novel_category(transactions: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    f = _features(transactions, None, cfg)
+    f = _features(transactions, None, cfg, "category")
     return f.select(F.col("id").alias("transaction_id"), "created_at", "new_category")
 
 
 def amount_zscore(transactions: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    f = _features(transactions, None, cfg)
+    f = _features(transactions, None, cfg, "totals")
     return f.select(F.col("id").alias("transaction_id"), "created_at", "amount_zscore")
 
 
 def velocity_score(transactions: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    f = _features(transactions, None, cfg)
+    f = _features(transactions, None, cfg, "windows", "totals")
     return f.select(F.col("id").alias("transaction_id"), "created_at", "velocity_score")
 
 
 def deviation_score(transactions: DataFrame, users: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    f = _features(transactions, users, cfg)
+    f = _features(transactions, users, cfg, "totals", "country", "category")
     return f.select(F.col("id").alias("transaction_id"), "created_at", "new_country", "new_category",
                     "deviation_score")
 
 
+def scored_selection(transactions: DataFrame, users: DataFrame, chosen: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`scored_features` of the ``chosen`` payments (``id, created_at, user_id``) only.
+
+    It reads the payments of their users and, for the ring score, of the users
+    within reach of them; nobody else's history is scored or shuffled.
+    """
+    payers = chosen.select("user_id").distinct()
+    near = transactions.join(users_within_reach(transactions, payers), "user_id", "left_semi")
+    user_level = homes(users).join(payers, "user_id", "left_semi").join(growth_thresholds(near, cfg), "user_id", "full")
+    own = transactions.join(payers, "user_id", "left_semi")
+    scored = add_scores(arrival_features(arrival_events(own, carry=carry), cfg, user_level), cfg)
+    return scored.join(chosen.select("id", "created_at").distinct(), ["id", "created_at"], "left_semi")
+
+
 def ring_size_as_of(transactions: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per payment: size of its user's ring when it arrived, links it creates included, capped."""
     thresholds = growth_thresholds(transactions, cfg)
     rows = (transactions.dropDuplicates(["id", "created_at"])
             .select("id", "created_at", "user_id", "seq", F.unix_micros("created_at").alias("us")))
-    joined = rows.join(thresholds, "user_id", "left")
+    joined = salted_join(rows, thresholds, ["user_id"], "left", cfg.salt_buckets, ["id"])
     return joined.select(F.col("id").alias("transaction_id"), "created_at", "user_id",
                          ring_size_at(F.col("thresholds"), position("us", "seq"), cfg.ring_size_cap)
                          .alias("ring_size"))

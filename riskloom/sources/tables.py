@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import schemas
-from riskloom.session import path_exists
+from riskloom.session import folder_names, path_exists
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -28,13 +28,21 @@ def month_of(ts: Column) -> Column:
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM")
 
 
+def is_monthly(spark: SparkSession, location: str) -> bool:
+    """Whether the ledger at ``location`` is a folder with a part for each month."""
+    return path_exists(spark, location) and any(n.startswith("tx_month=") for n in folder_names(spark, location))
+
+
 def read_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> DataFrame:
     """Typed scan of one of the stored tables by its declared schema.
 
     The payment ledger gains its partition value ``tx_month`` (UTC month of
-    ``created_at``); rows, nulls and exact repeats are returned unchanged.
+    ``created_at``); rows, nulls and exact repeats are returned unchanged.  A
+    ledger stored by month keeps the stored value, and filters on it skip months.
     """
     schema = schemas.TABLES[name]
+    if name == "transactions" and is_monthly(spark, location):
+        return spark.read.schema(schemas.LEDGER).format(fmt).load(location)
     df = spark.read.schema(schema).format(fmt).load(location)
     df = df.select(*[F.col(f.name) for f in schema.fields])
     if name == "transactions":
