@@ -136,16 +136,17 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 2, sequence: int =
     or empty text is a document of the end token alone.  Repeated rows are
     packed as often as they occur; a null doc_id stays null.
     """
-    parts = stored(pieces(docs, tokenizer_file, end_id, sequence), "pieces")
-    parts = parts.withColumn("size", F.ceil(F.col("length") / grain))
+    numbered = pieces(docs, tokenizer_file, end_id, sequence).withColumn("piece", F.monotonically_increasing_id())
+    whole = stored(numbered, "pieces")
+    parts = whole.select("piece", "length", F.ceil(F.col("length") / grain).alias("size"))  # without the ids, which take the most room
     places = _places(parts, sequence, grain)
     # rank within a class: count in shards, then add the shards before; no class meets in one task
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = parts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
+    parts = parts.withColumn("shard", F.pmod(F.xxhash64("piece"), F.lit(shards)))
     before = (parts.groupBy("size", "shard").count()
               .withColumn("before", F.sum("count").over(Window.partitionBy("size").orderBy("shard")) - F.col("count"))
               .drop("count"))
-    within = F.row_number().over(Window.partitionBy("size", "shard").orderBy("doc_id", "start")) - 1
+    within = F.row_number().over(Window.partitionBy("size", "shard").orderBy("piece")) - 1
     ranked = (parts.withColumn("within", within).join(before, ["size", "shard"])
               .withColumn("rank", F.col("before") + F.col("within")))
     from_first = F.col("rank") - F.col("first_rank")
@@ -153,5 +154,6 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 2, sequence: int =
               .where((from_first >= 0) & (from_first < F.col("ranks")))
               .withColumn("sequence_id", F.col("first_sequence") + F.floor(from_first / F.col("each"))))
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    return placed.select("doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32", "sequence_id",
-                         (F.sum("length").over(earlier) - F.col("length")).alias("offset"))
+    placed = placed.select("piece", "sequence_id", (F.sum("length").over(earlier) - F.col("length")).alias("offset"))
+    return whole.join(placed, "piece").select(
+        "doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32", "sequence_id", "offset")

@@ -15,7 +15,7 @@ SHARED = "this line stands at the end of several documents"
 def test_what_the_stages_keep_is_packed_whole(spark, make_docs, tokenizer_dir):
     rng = random.Random(3)
     words = "river stone quiet harbour lantern meadow copper winter orchard signal paper thunder candle bridge velvet anchor".split()
-    text = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    text = lambda n: " ".join(rng.choice(words) + rng.choice(words) for _ in range(n))
     docs = {i: text(rng.randrange(80, 6000 if i == 5 else 300)) for i in range(30)}
     for i in (3, 8, 12, 20):
         docs[i] += "\n" + SHARED
