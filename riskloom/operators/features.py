@@ -233,15 +233,25 @@ def sample_stddev(n: Column, s: Column, q: Column) -> Column:
     return F.when(n >= 2, F.sqrt(var))
 
 
-def sole_use_positions(rows: DataFrame, value: str) -> DataFrame:
-    """Per (user, bucket): positions of rows whose ``value`` the user used in no other row."""
+def sole_use_positions(rows: DataFrame) -> DataFrame:
+    """Per (user, bucket): positions of rows whose country or category the user used in no other row."""
     own = rows.where(~F.col("is_ctx"))
-    counts = own.groupBy("user_id", value).agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("pbucket", "us", "seq")).alias("p"))
-    sole = counts.where(F.col("n") == 1).select("user_id", F.col("p.pbucket").alias("pbucket"),
-                                                F.struct(F.col("p.us").alias("us"), F.col("p.seq").alias("seq"))
-                                                .alias("p"))
-    return sole.groupBy(*PART).agg(F.collect_list("p").alias(f"sole_{value}_pos"))
+    stacked = own.select("user_id", F.struct("pbucket", "us", "seq").alias("p"), F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(column).alias("value")) for kind, column in FIRST_USE_KINDS])).alias("use"))
+    sole = stacked.groupBy("user_id", "use.kind", "use.value").agg(F.count(F.lit(1)).alias("n"), F.min("p").alias("p")).where("n = 1")
+    here = F.struct("p.us", "p.seq")
+    return sole.groupBy("user_id", F.col("p.pbucket").alias("pbucket")).agg(*[
+        F.collect_list(F.when(F.col("kind") == kind, here)).alias(f"sole_{column}_pos") for kind, column in FIRST_USE_KINDS])
+
+
+def whole_history(rows: DataFrame) -> DataFrame:
+    """Per (user, bucket): the user's totals over all buckets."""
+    per_bucket = rows.where(~F.col("is_ctx")).groupBy(*PART).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"), F.sum(F.col("amount") * F.col("amount")).alias("q"),
+        F.min("us").alias("first"))
+    user = Window.partitionBy("user_id")
+    return per_bucket.select(*PART, F.sum("n").over(user).alias("a_n"), F.sum("s").over(user).alias("a_sum"),
+                             F.sum("q").over(user).alias("a_sumsq"), F.min("first").over(user).alias("first_us"))
 
 
 def snapshot_features(events: DataFrame, cfg: ScoringConfig, user_level: DataFrame | None = None) -> DataFrame:
@@ -259,14 +269,7 @@ def snapshot_features(events: DataFrame, cfg: ScoringConfig, user_level: DataFra
         cols[f"cnt_{name}"] = F.count(F.lit(1)).over(frame)
         cols[f"sum_{name}"] = F.coalesce(F.sum("amount").over(frame), F.lit(0)).cast("decimal(22,2)")
     activity = rows.withColumns(cols).where(~F.col("is_ctx"))
-    own = rows.where(~F.col("is_ctx"))
-    per_user = own.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("a_n"), F.sum("amount").alias("a_sum"),
-        F.sum(F.col("amount") * F.col("amount")).alias("a_sumsq"), F.min("us").alias("first_us"))
-    buckets = own.select(*PART).distinct()
-    ctx = (buckets.join(per_user, "user_id")
-           .join(sole_use_positions(rows, "country"), PART, "left")
-           .join(sole_use_positions(rows, "merchant_category"), PART, "left"))
+    ctx = whole_history(rows).join(sole_use_positions(rows), PART, "left")
     user_cols: list[str] = []
     if user_level is not None:
         user_cols = [c for c in user_level.columns if c != "user_id"]

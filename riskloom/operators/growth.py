@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import salted_join
-from riskloom.session import checkpoint_dir
+from riskloom.session import stored
 
 
 def _top_k(entries: DataFrame, k: int, salts: int) -> DataFrame:
@@ -42,7 +42,7 @@ def _top_k(entries: DataFrame, k: int, salts: int) -> DataFrame:
     return second.where(F.col("_r") <= k).drop("_r")
 
 
-def ring_thresholds(edges: DataFrame, cap: int, salts: int = 16, checkpoint: bool = True) -> DataFrame:
+def ring_thresholds(edges: DataFrame, cap: int, salts: int = 16) -> DataFrame:
     """Per linked user, the sorted positions at which the ring reached 2, 3, ..., ``cap`` members.
 
     ``edges``: star edges ``src, dst, t`` in both directions (see
@@ -51,7 +51,7 @@ def ring_thresholds(edges: DataFrame, cap: int, salts: int = 16, checkpoint: boo
     first held ``i + 2`` members; the array is shorter when the ring never
     grows that far.
     """
-    return thresholds_of(earliest_members(edges, cap, salts, checkpoint))
+    return thresholds_of(earliest_members(edges, cap, salts))
 
 
 def thresholds_of(members: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def thresholds_of(members: DataFrame) -> DataFrame:
     return members.groupBy(F.col("user").alias("user_id")).agg(F.array_sort(F.collect_list("t")).alias("thresholds"))
 
 
-def earliest_members(edges: DataFrame, cap: int, salts: int = 16, checkpoint: bool = True) -> DataFrame:
+def earliest_members(edges: DataFrame, cap: int, salts: int = 16) -> DataFrame:
     """``user, member, t``: the ``cap - 1`` earliest other members of each user's ring and when they joined it.
 
     The first round keeps each user's ``cap - 1`` earliest neighbours; each
@@ -69,15 +69,12 @@ def earliest_members(edges: DataFrame, cap: int, salts: int = 16, checkpoint: bo
     bounded per user; members shared by many users (the hub of a busy
     address) go through a salted join.
     """
-    if checkpoint:
-        checkpoint_dir(edges.sparkSession)
     k = cap - 1
     direct = edges.select(F.col("src").alias("user"), F.col("dst").alias("member"), "t")
     entries = _top_k(direct, k, salts)
     hops = 1
     while hops < k:
-        if checkpoint:
-            entries = entries.checkpoint()
+        entries = stored(entries, "ring_growth")
         theirs = entries.select(F.col("user").alias("member"), F.col("member").alias("next"),
                                 F.col("t").alias("t2"))
         composed = salted_join(entries, theirs, ["member"], salts=salts, salt_cols=["user"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.riskloom.warehouse"
 
@@ -69,3 +69,14 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job; nothing is ever written there before."""
     return f"{warehouse_dir(spark)}/{job}/run-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder of the shared storage and return a scan of it.
+
+    This cuts the lineage like ``checkpoint()``, but computes the last stage once,
+    and later steps read only the columns they need.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
