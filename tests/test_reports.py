@@ -17,6 +17,8 @@ from riskloom import jobs, schemas
 from riskloom.config import DEFAULT_CONFIG
 from riskloom.functions.scoring import risk_band
 from riskloom.operators.ledger import time_range
+from riskloom.operators.links import ordered_pairs
+from riskloom.operators.links import ordered_pairs
 from riskloom.operators.pairs import pairs_within
 from riskloom.sources import sinks
 from riskloom.sources.tables import load
@@ -102,6 +104,22 @@ def test_pairs_of_a_key_in_several_blocks(spark):
     assert got == {(k, a, b) for k, m in (("busy", range(45)), ("calm", range(45, 50))) for a in m for b in m if a != b}
 
 
+def test_pairs_once_with_columns_of_both(spark):
+    rows = spark.range(30).selectExpr("1 as k", "id as m", "id * id as square")
+    got = [(r.m_a, r.m_b, r.square_a, r.square_b) for r in pairs_within(rows, ["k"], "m", block_rows=7, carry=("square",), once=True).collect()]
+    assert all((c, d) == (a * a, b * b) for a, b, c, d in got)
+    assert sorted(tuple(sorted(r[:2])) for r in got) == list(combinations(range(30), 2))
+
+
+@pytest.mark.parametrize("busy_users", [1, 4, 100])
+def test_users_with_many_common_values_are_one_pair(spark, busy_users):
+    held = [("ip", f"v{v}", u) for u in range(40) for v in (u % 2, 2 + u % 3, 5 + u // 3, 20 + u // 4)]
+    uses = spark.createDataFrame([*held, ("ip", "v0", None), ("device", "v0", 1)], "kind string, value string, user_id long")
+    got = [tuple(r) for r in ordered_pairs(uses, busy_users).collect()]
+    expected = {(a, b) for _, v, a in held for _, w, b in held if v == w and a != b}
+    assert len(got) == len(expected) and set(got) == expected
+
+
 def test_user_profiles(spark, folder, ledger, rings):
     ring_of = {u: ring for ring, members in rings.items() for u in members}
     homes = {r.id: r.home_country for r in load(spark, folder, "users").collect()}
