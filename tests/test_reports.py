@@ -18,7 +18,6 @@ from riskloom.config import DEFAULT_CONFIG
 from riskloom.functions.scoring import risk_band
 from riskloom.operators.ledger import time_range
 from riskloom.operators.links import ordered_pairs
-from riskloom.operators.links import ordered_pairs
 from riskloom.operators.pairs import pairs_within
 from riskloom.sources import sinks
 from riskloom.sources.tables import load

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from helpers import model_rows, tx_frame, tx_row, users_frame
 from model import score_rows
 from riskloom.config import MICROS_PER_HOUR, ScoringConfig
+from riskloom.operators.features import bucketed_rows
 from riskloom.plans import scoring as SC
+from riskloom.plans.scoring import arrival_events
 from riskloom.sources.tables import load
 
 D = Decimal
@@ -133,6 +135,11 @@ def test_matches_row_model_on_odd_tables(spark, odd_dir):
     _compare_with_model(spark, load(spark, odd_dir, "transactions"), load(spark, odd_dir, "users"))
 
 
+def test_few_rows_are_copied_as_context(spark, small_dir):
+    payments = load(spark, small_dir, "transactions").dropDuplicates(["id", "created_at"])
+    assert bucketed_rows(arrival_events(payments), ScoringConfig()).count() < 1.1 * payments.count()
+
+
 @pytest.mark.parametrize("bucket_hours", [1, 7, 24 * 3])
 def test_bucket_width_does_not_change_scores(spark, small_dir, bucket_hours):
     cfg = ScoringConfig(bucket_us=bucket_hours * MICROS_PER_HOUR)
