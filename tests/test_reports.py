@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 import tempfile
 from collections import defaultdict
+from datetime import timedelta
 from decimal import Decimal
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import _us, model_rows
+from helpers import _us, model_rows, tx_frame, tx_row, users_frame
 from model import components, score_rows
 from riskloom import jobs, schemas
 from riskloom.config import DEFAULT_CONFIG
@@ -19,6 +20,7 @@ from riskloom.functions.scoring import risk_band
 from riskloom.operators.ledger import time_range
 from riskloom.operators.links import ordered_pairs
 from riskloom.operators.pairs import pairs_within
+from riskloom.plans.backfill import backfill_ledger
 from riskloom.sources import sinks
 from riskloom.sources.tables import load
 
@@ -172,6 +174,16 @@ def test_stored_scores_and_backfill(spark, folder, ledger):
     assert rejected.count() == len(ledger) - len(rows) and rejected.where("error_count = 0 or accepted").isEmpty()
 
 
+def test_backfill_counts_payments_of_one_id_once_each(spark):
+    rows = [tx_row(1, 5, timedelta(hours=h), seq=h) for h in (1, 2, 2)]
+    users = users_frame(spark, {5: "USA"})
+    cards = spark.createDataFrame([(5, 5, "1234", "VISA")], "id long, user_id long, last_four string, issuer string")
+    devices = spark.createDataFrame([("dev_own_5",)], "id string")
+    where = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    backfill_ledger(tx_frame(spark, rows), users, cards, devices, where)
+    assert [r.transaction_count for r in spark.read.parquet(f"{where}/risk_dashboard").collect()] == [1, 1]
+
+
 def test_rows_are_validated_by_every_rule(spark, folder):
     limits = schemas.LENGTH_LIMITS["transactions"]
     got = {(r.id, r.created_at, r.seq): (r.accepted, r.error_count) for r in jobs.validate_rows(spark, folder).collect()}
