@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 import tempfile
 from collections import defaultdict
+from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from helpers import _us, model_rows
+from helpers import _us, model_rows, tx_frame, tx_row, users_frame
 from model import score_rows
 from riskloom import schemas
 from riskloom.config import MICROS_PER_DAY
@@ -46,6 +47,14 @@ def test_score_increment_below_every_seq_equals_full_scoring(spark, small_dir):
     assert a == b
 
 
+def test_score_increment_takes_only_near_history_into_windows(spark, monkeypatch):
+    taken, events = [], SC.arrival_events
+    monkeypatch.setattr(SC, "arrival_events", lambda rows, **how: taken.append(rows) or events(rows, **how))
+    rows = [tx_row(1, 5, timedelta(days=-40)), tx_row(2, 5, timedelta(hours=-24)), tx_row(3, 5, timedelta())]
+    SC.score_increment(tx_frame(spark, rows), users_frame(spark, {5: "USA"}), 2)
+    assert sorted(r.seq for r in taken[0].collect()) == [2, 3]
+
+
 def q2(x):
     return x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
