@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom import jobs
+from riskloom.plans import scoring as SC
 from riskloom.plans.reviews import lookups_by_time
 from riskloom.session import new_run_dir
 from riskloom.sources import sinks
@@ -98,6 +99,13 @@ def test_requests_are_taken_in_and_scored_once(spark, small_dir):
     assert both.agg(F.count_distinct("id")).first()[0] == history.select("id").distinct().count() + len(once)
 
 
+def test_stored_payments_are_not_compared_before_scoring(spark, small_dir, monkeypatch):
+    given, score = [], SC.score_increment
+    monkeypatch.setattr(SC, "score_increment", lambda payments, *how: given.append(payments) or score(payments, *how))
+    jobs.ingest_and_score_requests(spark, small_dir)
+    assert "Deduplicate [id#" not in given[0]._jdf.queryExecution().analyzed().toString()
+
+
 def test_factors_from_sql(spark, small_dir, factors):
     jobs.register_sql(spark, small_dir)
     (name, at), (v, d) = next((k, x) for k, x in factors[0].items() if x[0])
