@@ -12,10 +12,12 @@ from riskloom import schemas
 from riskloom.plans import rings as RG
 from riskloom.plans import scoring as SC
 from riskloom.plans.backfill import ingest_payment_requests
+from riskloom.session import new_run_dir
 from riskloom.sources.tables import load
 from riskloom.streaming import ingest as SI
 from riskloom.streaming import rings as SR
 from riskloom.streaming import scoring as ST
+from riskloom.streaming.state import BatchTable
 
 
 def split_by_seq(df, parts: int, folder: str, start: int = 0, stop: int | None = None) -> None:
@@ -85,6 +87,14 @@ def test_scores_do_not_depend_on_the_order_of_files(spark, odd_dir):
     assert set(per_batch) == {1, 3} and min(per_batch.values()) > len(model) / 3
 
 
+def test_first_batch_joins_with_no_earlier_state(spark):
+    totals = BatchTable(spark, new_run_dir(spark, "state"), "user_id long, h_n long", ["user_id"])
+    payers = spark.range(3).withColumnRenamed("id", "user_id")
+    joined = payers.join(totals.before(0, payers), "user_id", "left")
+    assert [r["h_n"] for r in joined.collect()] == [None] * 3
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_stream_restart_gives_the_same_result(spark, small_dir):
     tx = load(spark, small_dir, "transactions").drop("tx_month")
     users = load(spark, small_dir, "users")
