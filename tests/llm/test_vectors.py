@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from riskloom.llm.vectors import near_duplicates
+from riskloom.llm.vectors import near_duplicates, pairs_of_tiles
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -54,6 +54,17 @@ def test_no_link_is_lost_where_few_directions_matter(spark):
     assert got == dict(enumerate(links.tolist()))
 
 
+def test_vectors_are_sent_once_per_tile(spark):
+    made = [("large", i, 1, [float(i), 1.0]) for i in range(900)] + [(f"small {i}", i, 1, [1.0, 2.0]) for i in range(50)]
+    table = spark.createDataFrame(made, "space string, node long, copies long, vector array<float>")
+    sent = pairs_of_tiles(table, 300).collect()
+    assert len(sent) == 900 * 3 + 50
+    tile = {}
+    for r in sent:
+        tile.setdefault((r["space"], r["node"]), set()).add(r["b"] if r["second"] else r["a"])
+    assert all(len(own) == 1 for own in tile.values())
+
+
 def test_odd_rows(spark):
     one = [1.0, 2.0, 3.0, 4.0]
     rows = near_duplicates(spark.createDataFrame([(None, one, 1), (3, one, 1), (4, one, 1), (5, one, None)], SCHEMA)).collect()
